@@ -1,0 +1,18 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dwellstat.config import DEFAULT_CONFIG
+
+
+def small_side(df: DataFrame, row_limit: int = DEFAULT_CONFIG.broadcast_row_limit) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``row_limit`` rows.
+
+    Beyond the limit it is returned unmarked, so the planner shuffles both
+    sides and adaptive execution can split a skewed key.
+    """
+    rows = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if rows <= row_limit else df
