@@ -6,11 +6,17 @@ It is an Arrow-batched pandas UDF; callers apply it to distinct values only
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# The UDF travels to the Python workers by value, so executors need no copy
+# of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pandas_udf("string")
 def nfc(texts: pd.Series) -> pd.Series:
