@@ -90,6 +90,10 @@ class ListingConfig:
     forest_num_trees: int = 100
     forest_max_depth: int = 10
     max_bins: int = 512
+    # Memory each task may use for one pass of tree growing; more nodes grow
+    # per pass over the data, with the same trees.
+    tree_max_memory_mb: int = 1024
+    tree_cache_node_ids: bool = True
     extract_rows: int = 1000
     sample_rows: int = 3000
     histogram_bins: int = 50

@@ -59,9 +59,36 @@ def normalize_counts(df: DataFrame, cols: Iterable[str] = COUNT_COLUMNS) -> Data
     return df.withColumns({c: parse_count(c) for c in present}) if present else df
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` with ``columns`` added, each expression evaluated once per row.
+
+    The optimizer pushes a filter below the projection that defines its
+    inputs and inlines their expressions, so a rule that reads a parsed value
+    five times would run the parser five times, in a generated method too large
+    for the JVM to compile.  Adding the columns through a one-element
+    ``inline`` generator keeps them real inputs of later filters: each parser
+    runs once and the plan stays in whole-stage code generation.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in columns.items()]))))
+
+
+def number_parsers(df: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The parse expression of every price, measure and count column present in ``df``."""
+    exprs = {}
+    if "price_per_m2" in df.columns:
+        exprs["price_per_m2"] = parse_price("price_per_m2", config.price_units)
+    exprs.update({c: parse_measure(c) for c in MEASURE_COLUMNS if c in df.columns})
+    exprs.update({c: parse_count(c) for c in COUNT_COLUMNS if c in df.columns})
+    return exprs
+
+
 def parse_listing_columns(df: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Parses price, measures and counts in one projection."""
-    return normalize_counts(normalize_measures(normalize_prices(df, config=config)))
+    """Replaces price, measure and count texts by numbers, each parsed once per row; order kept."""
+    exprs = number_parsers(df, config)
+    if not exprs:
+        return df
+    parsed = computed_once(df, {f"__parsed_{c}": e for c, e in exprs.items()})
+    return parsed.select(*[F.col(f"__parsed_{c}").alias(c) if c in exprs else F.col(c) for c in df.columns])
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = ("price_per_m2", "area")) -> DataFrame:
@@ -107,19 +134,29 @@ def clean_listings(raw: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> Da
     return deduplicate(valid)
 
 
+def checked_prices(raw: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``raw`` with ``unit_ok`` and ``valid`` flags, price and area parsed once per row."""
+    units = [u for u, _ in config.price_units]
+    parsed = computed_once(raw, {
+        "__price": parse_price("price_per_m2", config.price_units), "__area": parse_measure("area"),
+    })
+    unit_ok = F.coalesce(price_unit_present("price_per_m2", units), F.lit(False))
+    return parsed.select(
+        *raw.columns, unit_ok.alias("unit_ok"),
+        (unit_ok & validity_condition(F.col("__price"), F.col("__area"), config)).alias("valid"),
+    )
+
+
 def loss_counts(raw: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: raw rows, rows passing the unit filter, rows also passing the validity rules.
 
     Reads only the price and area columns of the raw table.
     """
-    unit_ok = F.coalesce(price_unit_present("price_per_m2", [u for u, _ in config.price_units]), F.lit(False))
-    valid = unit_ok & validity_condition(
-        parse_price("price_per_m2", config.price_units), parse_measure("area"), config
-    )
-    return raw.agg(
+    checked = checked_prices(raw.select("price_per_m2", "area"), config)
+    return checked.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(unit_ok).alias("priced_rows"),
-        F.count_if(valid).alias("valid_rows"),
+        F.count_if("unit_ok").alias("priced_rows"),
+        F.count_if("valid").alias("valid_rows"),
     )
 
 
@@ -130,10 +167,10 @@ def quarantine_invalid_listings(raw: DataFrame, config: ListingConfig = DEFAULT_
     (price or area does not parse), 'range' (area not above zero or price out
     of bounds).  The raw columns are kept beside the reason and parsed values.
     """
-    price = parse_price("price_per_m2", config.price_units)
-    area = parse_measure("area")
     unit_ok = F.coalesce(price_unit_present("price_per_m2", [u for u, _ in config.price_units]), F.lit(False))
-    parsed = raw.withColumns({"parsed_price": price, "parsed_area": area})
+    parsed = computed_once(raw, {
+        "parsed_price": parse_price("price_per_m2", config.price_units), "parsed_area": parse_measure("area"),
+    })
     p, a = F.col("parsed_price"), F.col("parsed_area")
     reason = (
         F.when(~unit_ok, F.lit("unit"))

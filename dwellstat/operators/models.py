@@ -91,11 +91,13 @@ def candidate_models(config: ListingConfig = DEFAULT_CONFIG) -> list[tuple[str,
         )),
         (MODEL_NAMES[1], DecisionTreeRegressor(
             featuresCol="features", labelCol="label", maxDepth=config.tree_max_depth,
-            maxBins=config.max_bins, seed=config.seed,
+            maxBins=config.max_bins, seed=config.seed, maxMemoryInMB=config.tree_max_memory_mb,
+            cacheNodeIds=config.tree_cache_node_ids,
         )),
         (MODEL_NAMES[2], RandomForestRegressor(
             featuresCol="features", labelCol="label", numTrees=config.forest_num_trees,
             maxDepth=config.forest_max_depth, maxBins=config.max_bins, seed=config.seed,
+            maxMemoryInMB=config.tree_max_memory_mb, cacheNodeIds=config.tree_cache_node_ids,
         )),
     ]
 

@@ -24,8 +24,8 @@ from dwellstat.config import (
     ANALYSIS_COLUMNS, CLEANED_COLUMNS, DEFAULT_CONFIG, EXTRACT_COLUMNS, FEATURE_COLUMNS,
     INDEXED_COLUMNS, MODEL_NAMES, ListingConfig,
 )
-from dwellstat.functions.parsing import parse_measure, parse_price, price_unit_present
-from dwellstat.operators.cleaning import deduplicate, parsed_valid_rows, validity_condition
+from dwellstat.functions.parsing import price_unit_present
+from dwellstat.operators.cleaning import deduplicate, parse_listing_columns, validity_condition
 from dwellstat.operators.features import (
     FittedPreparation, PriceFences, apply_fills, apply_preparation, impute_medians,
 )
@@ -33,6 +33,7 @@ from dwellstat.operators.models import (
     assemble_features, candidate_models, compare_models, feature_importances,
     fit_category_indexer, select_best_model,
 )
+from dwellstat.operators.partitioning import spread
 from dwellstat.operators.quantiles import accuracy_for, clean_value
 from dwellstat.operators.reports import analysis_extract, prediction_extract
 from dwellstat.operators.sampling import train_test_split
@@ -114,18 +115,17 @@ def clean(raw: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG)
     """
     spark = raw.sparkSession
     units = [u for u, _ in config.price_units]
-    unit_ok = F.coalesce(price_unit_present("price_per_m2", units), F.lit(False))
-    valid = unit_ok & validity_condition(
-        parse_price("price_per_m2", config.price_units), parse_measure("area"), config
-    )
+    marked = raw.withColumn("__unit_ok", F.coalesce(price_unit_present("price_per_m2", units), F.lit(False)))
+    parsed = parse_listing_columns(marked, config)
+    valid = F.col("__unit_ok") & validity_condition(F.col("price_per_m2"), F.col("area"), config)
     raw_obs = Observation("raw_rows")
-    observed_raw = raw.observe(
+    observed_raw = parsed.observe(
         raw_obs,
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(unit_ok).alias("priced_rows"),
+        F.count_if("__unit_ok").alias("priced_rows"),
         F.count_if(valid).alias("valid_rows"),
     )
-    cleaned = deduplicate(parsed_valid_rows(observed_raw, config).select(*CLEANED_COLUMNS))
+    cleaned = deduplicate(observed_raw.where(valid).select(*CLEANED_COLUMNS))
     out_obs = Observation("cleaned_rows")
     price = F.col("price_per_m2")
     observed = cleaned.observe(
@@ -240,7 +240,7 @@ def train(
     spark = processed.sparkSession
     indexer, assembled_path, rows_split_path = split_and_assemble(processed, out_dir, config)
     assembled = spark.read.parquet(assembled_path)
-    train_rows = assembled.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = spread(assembled.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = [est.fit(train_rows) for _, est in candidate_models(config)]
     finally:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from dwellstat.config import (
-    ANALYSIS_COLUMNS, CLEANED_COLUMNS, DEFAULT_CONFIG, EXTRACT_COLUMNS, FEATURE_COLUMNS,
+    ANALYSIS_COLUMNS, CLEANED_COLUMNS, DEFAULT_CONFIG, FEATURE_COLUMNS,
     MODEL_NAMES, NUMERIC_COLUMNS, ListingConfig,
 )
 from dwellstat.functions.parsing import parse_count, parse_measure, parse_price
 from dwellstat.operators import cleaning, feed, profiling, quantiles, reports
+from dwellstat.operators.partitioning import spread
 from dwellstat.operators.models import features_as_array, index_table, regression_metrics
 from dwellstat.operators.sampling import sample_rows as draw_sample
 from dwellstat.plans import jobs
@@ -47,8 +48,8 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def raw_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw listings in their declared column order and types."""
-    return read_table(spark, sf_dir, "listings").select(*RAW_LISTINGS.fieldNames())
+    """The raw listings in their declared column order and types, spread over all cores."""
+    return spread(read_table(spark, sf_dir, "listings").select(*RAW_LISTINGS.fieldNames()))
 
 
 # ---------------------------------------------------------------------------
@@ -519,7 +520,7 @@ def report_chart_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "listing_feed")
+    return spread(read_table(spark, sf_dir, "listing_feed"))
 
 
 def header_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
