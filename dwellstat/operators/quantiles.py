@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.window import Window
 
 from dwellstat.operators.joins import small_side
 
-FINAL_ROWS = 100_000  # at most this many bracketed values per rank are sorted exactly
+FINAL_ROWS = 1_000_000  # at most this many bracketed values per rank are sorted exactly, in one task
 SKETCH_ACCURACY = 10_000  # rank error 1/10,000 of the bracket per round
 GRID = 1_000  # grid of sketch values per round
 MAX_ROUNDS = 20
@@ -93,11 +94,18 @@ def order_statistics(
     """Exact k-th smallest values per group.
 
     ``values`` holds ``keys`` and a non-null double ``v``.  ``targets`` holds
-    ``keys`` and 1-based ranks ``k0 .. k{slots-1}`` (NULL for an unused slot).
+    ``keys`` and 1-based ranks ``k0 .. k{slots-1}`` (NULL for an unused slot),
+    and may hold the group size ``n``: when no group is larger than
+    ``final_rows``, the values are ranked exactly at once, without rounds.
     Returns ``keys`` and ``value0 .. value{slots-1}``.
     """
     keys = list(keys)
     T = range(slots)
+    if "n" in targets.columns:
+        targets = targets.checkpoint(eager=True)
+        largest = targets.agg(F.max("n")).first()[0] or 0
+        if largest <= final_rows:
+            return _rank_small_groups(values, keys, targets, slots)
     grid = [i / GRID for i in range(GRID + 1)]
     state = targets.select(
         *keys,
@@ -199,6 +207,18 @@ def order_statistics(
     )
 
 
+def _rank_small_groups(values: DataFrame, keys: list[str], targets: DataFrame, slots: int) -> DataFrame:
+    """Order statistics of groups of at most FINAL_ROWS values: one sort per group, all ranks picked from it."""
+    wanted = targets.select(*keys, *[F.col(f"k{t}").cast("long").alias(f"k{t}") for t in range(slots)])
+    ranked = values.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("v")))
+    wanted_rank = reduce(lambda a, b: a | b, [F.col("rank") == F.col(f"k{t}") for t in range(slots)])
+    hits = ranked.join(small_side(wanted), keys).where(wanted_rank)
+    resolved = hits.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("rank") == F.col(f"k{t}"), F.col("v"))).alias(f"value{t}") for t in range(slots)]
+    )
+    return wanted.join(resolved, keys, "left").select(*keys, *[f"value{t}" for t in range(slots)])
+
+
 def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name") -> DataFrame:
     """Unpivots numeric columns into (name, v), dropping NULL and NaN."""
     stacked = df.select(F.explode(F.array(*[
@@ -212,7 +232,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     values = long_values(df, cols)
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     targets = counts.select(
-        "column_name", *[_rank_from_prob(F.col("n"), p).alias(f"k{i}") for i, p in enumerate(probs)]
+        "column_name", "n", *[_rank_from_prob(F.col("n"), p).alias(f"k{i}") for i, p in enumerate(probs)]
     )
     stats = order_statistics(values, ["column_name"], targets, len(probs))
     spark = df.sparkSession
@@ -241,7 +261,7 @@ def interpolated_quantiles(
         low = F.floor(pos).cast("long") + 1
         ranks[f"k{2 * i}"] = low
         ranks[f"k{2 * i + 1}"] = F.least(low + 1, F.col("n"))
-    targets = counts.select(*keys, *[v.alias(k) for k, v in ranks.items()])
+    targets = counts.select(*keys, "n", *[v.alias(k) for k, v in ranks.items()])
     stats = order_statistics(values, keys, targets, 2 * len(probs))
     out = counts.join(stats, keys)
     cols = []

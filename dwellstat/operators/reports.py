@@ -133,8 +133,13 @@ def box_stats(
 
     Quartiles are found exactly without gathering a group into one task (see
     ``interpolated_quantiles``).  A whisker ends at the furthest value within
-    ``whisker`` IQRs of the box, never inside the box.
+    ``whisker`` IQRs of the box, never inside the box.  With a non-negative
+    ``whisker`` a value lies beyond the whisker ends exactly when it lies
+    beyond the fences, so the ends and the outlier count come from one
+    aggregate.
     """
+    if whisker < 0:
+        raise ValueError("whisker must be non-negative")
     values = df.select(F.col(by), F.col(col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v") & F.col(by).isNotNull()
     )
@@ -145,51 +150,51 @@ def box_stats(
     fences = quart.withColumns({
         "lo_fence": F.col("q1") - whisker * iqr, "hi_fence": F.col("q3") + whisker * iqr,
     }).checkpoint(eager=True)
-    joined = values.join(small_side(fences), by)
+    joined = values.join(small_side(fences.select(by, "lo_fence", "hi_fence")), by)
     ends = joined.groupBy(by).agg(
         F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("w_lo"),
         F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("w_hi"),
+        F.count_if((F.col("v") < F.col("lo_fence")) | (F.col("v") > F.col("hi_fence"))).alias("outliers"),
     )
-    with_ends = fences.join(ends, by).withColumns({
-        "whisker_low": F.least(F.col("w_lo"), F.col("q1")),
-        "whisker_high": F.greatest(F.col("w_hi"), F.col("q3")),
-    }).checkpoint(eager=True)
-    outliers = values.join(small_side(with_ends.select(by, "whisker_low", "whisker_high")), by).groupBy(by).agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
-    )
-    return with_ends.join(outliers, by).select(
-        by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    return fences.join(ends, by).select(
+        by, "n", "q1", "median", "q3",
+        F.least(F.col("w_lo"), F.col("q1")).alias("whisker_low"),
+        F.greatest(F.col("w_hi"), F.col("q3")).alias("whisker_high"),
+        "outliers",
     )
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both values are present.
 
-    One aggregate of co-moments for all pairs; NULL when fewer than two rows
-    or a column is constant over the pair's rows.
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, and
+    one grouped aggregate of co-moments runs per pair, combined map-side: a
+    handful of aggregate buffers per task, whatever the row count.  NULL when
+    fewer than two rows or a column is constant over the pair's rows.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_sxy(y, x).alias(f"{a}__{b}__sxy"),
-            F.regr_sxx(y, x).alias(f"{a}__{b}__sxx"),
-            F.regr_syy(y, x).alias(f"{a}__{b}__syy"),
-        ]
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b in pairs:
-        sxy, sxx, syy = (F.col(f"{a}__{b}__{s}") for s in ("sxy", "sxx", "syy"))
-        denom = F.sqrt(sxx * syy)
-        r = F.when((sxx > 0) & (syy > 0), F.least(F.greatest(sxy / denom, F.lit(-1.0)), F.lit(1.0)))
-        if a == b:
-            r = F.when(sxx > 0, F.lit(1.0))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return wide.select(F.inline(F.array(*structs)))
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])).alias("p")).select("p.*")
+    moments = stacked.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    sxy, sxx, syy = F.col("sxy"), F.col("sxx"), F.col("syy")
+    r = F.when(
+        F.col("col_a") == F.col("col_b"), F.when(sxx > 0, F.lit(1.0))
+    ).when(
+        (sxx > 0) & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    )
+    forward = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"))
+    backward = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
+    orders = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    # Every pair appears, with NULL correlation, even when the input is empty.
+    named = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    full = named.join(moments, ["col_a", "col_b"], "left").select(r.alias("corr"), F.explode(orders).alias("o"))
+    return full.select("o.col_a", "o.col_b", "corr")
 
 
 def preview(df: DataFrame, n: int = DEFAULT_CONFIG.top_k) -> DataFrame:
