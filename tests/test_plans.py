@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 from pyspark.sql import functions as F
 
 from dwellstat.operators.cleaning import clean_listings
@@ -9,7 +12,10 @@ from dwellstat.plans import queries as q
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_cleaning_runs_without_python(spark, sf_dir):
@@ -17,6 +23,14 @@ def test_cleaning_runs_without_python(spark, sf_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_cleaning_filters_read_parsed_values(spark, sf_dir):
+    # The validity rules read each parsed number; none may re-run a parser.
+    plan = _plan(clean_listings(q.raw_listings(spark, sf_dir)))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("regexp_extract" in line for line in filters)
+    assert "Generate inline" in plan
+
+
 def test_district_filter_prunes_partitions(spark, sf_dir):
     processed = q.prepare_listing_features(spark, sf_dir)
     district = processed.select("district").first()[0]
