@@ -59,6 +59,9 @@ PRICE_UNITS = (("triệu", 1.0), ("tỷ", 1000.0))
 OPEN_ENDED_PHRASE = "nhiều hơn"
 OPEN_ENDED_COUNT = 10
 
+# Listing date formats, tried in order: ISO and day/month/year.
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
+
 # Legal status text that means a title deed is held.
 TITLED_STATUS = "Đã có sổ"
 

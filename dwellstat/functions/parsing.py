@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwellstat.config import OPEN_ENDED_COUNT, OPEN_ENDED_PHRASE, PRICE_UNITS
+from dwellstat.config import DATE_FORMATS, OPEN_ENDED_COUNT, OPEN_ENDED_PHRASE, PRICE_UNITS
 
 # First run of ASCII digits, commas and dots; ASCII only, so full-width digits do not count.
 NUMBER_RUN = r"[0-9,.]+"
@@ -79,3 +79,8 @@ def parse_count(c, phrase: str = OPEN_ENDED_PHRASE, open_ended: int = OPEN_ENDED
     """
     digits = F.regexp_extract(_col(c), DIGIT_RUN, 0).try_cast("int")
     return F.when(F.lower(_col(c)).contains(phrase), F.lit(open_ended)).otherwise(digits)
+
+
+def parse_date(c, formats: Iterable[str] = DATE_FORMATS) -> Column:
+    """Listing date text as a DATE, by the first of ``formats`` that reads it; NULL when none does."""
+    return F.coalesce(*[F.try_to_date(_col(c), f) for f in formats])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dwellstat.config import (
     ANALYSIS_COLUMNS, CLEANED_COLUMNS, CORRELATION_COLUMNS, DEFAULT_CONFIG, EXTRACT_COLUMNS,
 )
+from dwellstat.functions.parsing import parse_date
 from dwellstat.operators.joins import small_side
 from dwellstat.operators.quantiles import interpolated_quantiles
 
@@ -58,6 +59,23 @@ def house_type_price_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def monthly_group_prices(
+    df: DataFrame, by: str = "district", date_col: str = "date", col: str = "price_per_m2",
+) -> DataFrame:
+    """Per group and listing month: listing count and mean of ``col``.
+
+    The month is the first day of the listing date's month, NULL for a date
+    that does not parse; NULL groups and months are groups of their own.  One
+    grouped aggregate, combined map-side, so a large group costs one buffer
+    per task before the shuffle.
+    """
+    month = F.trunc(parse_date(date_col), "month")
+    return df.groupBy(F.col(by), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg(F.col(col).cast("double")).alias(f"mean_{col}"),
+    )
+
+
 def top_groups_by_mean(
     df: DataFrame, by: str = "district", col: str = "total_price_million", k: int = DEFAULT_CONFIG.top_k
 ) -> DataFrame:

@@ -362,6 +362,11 @@ def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.correlation_matrix(analysis_rows(spark, sf_dir))
 
 
+def monthly_district_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned listings and their mean unit price per district and listing month."""
+    return reports.monthly_group_prices(cleaned_table(spark, sf_dir), "district", "date", "price_per_m2")
+
+
 def top_groups_by_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.top_groups_by_mean(analysis_rows(spark, sf_dir))
 

@@ -31,6 +31,7 @@ QUERY_FILES = {
     "numeric_summary": "cleaned_numeric_summary.sql",
     "exact_quantiles": "cleaned_exact_quartiles.sql",
     "preview": "cleaned_preview.sql",
+    "monthly_district_prices": "cleaned_monthly_district_prices.sql",
 }
 
 

@@ -40,11 +40,34 @@ def normalized(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=10.0 ** -digits)
+    return a == b
+
+
+def _pair_within_tolerance(left: Counter, right: Counter, digits: int) -> tuple[list, list]:
+    """Matches leftover rows whose floats differ only by summation order; returns what stays unmatched."""
+    rest = list(right.elements())
+    if sum(left.values()) * len(rest) > 10_000_000:
+        return list(left.elements()), rest
+    unmatched = []
+    for row in left.elements():
+        for i, other in enumerate(rest):
+            if len(row) == len(other) and all(_close(a, b, digits) for a, b in zip(row, other)):
+                del rest[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, rest
+
+
 def assert_same_rows(spark_rows, duck_rows, digits: int = 6) -> None:
     left, right = normalized(spark_rows, digits), normalized(duck_rows, digits)
-    only_left = left - right
-    only_right = right - left
+    only_left, only_right = _pair_within_tolerance(left - right, right - left, digits)
     assert not only_left and not only_right, (
-        f"{sum(only_left.values())} rows only in Spark, e.g. {list(only_left)[:3]}; "
-        f"{sum(only_right.values())} rows only in SQL, e.g. {list(only_right)[:3]}"
+        f"{len(only_left)} rows only in Spark, e.g. {only_left[:3]}; "
+        f"{len(only_right)} rows only in SQL, e.g. {only_right[:3]}"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dwellstat.functions.parsing import parse_count, parse_measure, parse_price, price_unit_present
+from dwellstat.functions.parsing import parse_count, parse_date, parse_measure, parse_price, price_unit_present
 
 PRICES = [
     ("86,96 triệu/m²", 86.96), ("1.250,5 triệu/m²", 1250.5), ("1,25 tỷ/m²", 1250.0),
@@ -64,3 +64,10 @@ def test_decomposed_unit_does_not_match(spark):
     nfd = unicodedata.normalize("NFD", "86 triệu/m²")
     df = spark.createDataFrame([(nfd,)], "t string")
     assert df.select(parse_price("t")).first()[0] is None
+
+
+def test_dates_in_either_format(spark):
+    from datetime import date
+    texts = [("2020-09-02",), ("02/09/2020",), ("31/02/2020",), ("2020-13-01",), ("",), ("Hôm nay",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(texts, "d string").select(parse_date("d")).collect()]
+    assert got == [date(2020, 9, 2), date(2020, 9, 2), None, None, None, None, None]
