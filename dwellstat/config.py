@@ -94,8 +94,9 @@ class ListingConfig:
     forest_max_depth: int = 10
     max_bins: int = 512
     # Memory each task may use for one pass of tree growing; more nodes grow
-    # per pass over the data, with the same trees.
-    tree_max_memory_mb: int = 1024
+    # per pass over the data, with the same trees.  None sizes it from the
+    # memory each task has (see operators.models.tree_memory_budget).
+    tree_max_memory_mb: int | None = None
     tree_cache_node_ids: bool = True
     extract_rows: int = 1000
     sample_rows: int = 3000

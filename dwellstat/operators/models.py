@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor, LinearRegression, RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellstat.config import DEFAULT_CONFIG, FEATURE_COLUMNS, INDEXED_COLUMNS, MODEL_NAMES, ListingConfig
@@ -82,8 +82,37 @@ def features_as_array(df: DataFrame) -> DataFrame:
     return df.withColumn("features", vector_to_array("features"))
 
 
-def candidate_models(config: ListingConfig = DEFAULT_CONFIG) -> list[tuple[str, object]]:
-    """The three estimators in tie-break order."""
+_SIZE_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+
+
+def _size_mb(text: str) -> float:
+    """A JVM memory setting such as '4g' or '512m' in MiB (a bare number is MiB)."""
+    text = text.strip().lower().removesuffix("b")
+    unit = text[-1] if text and text[-1] in _SIZE_UNITS else "m"
+    return float(text.rstrip("kmgt")) * _SIZE_UNITS[unit]
+
+
+def tree_memory_budget(spark: SparkSession, config: ListingConfig = DEFAULT_CONFIG) -> int:
+    """MiB of node statistics one tree-growing task may hold: a quarter of its heap share, 32 to 1024.
+
+    In local mode every task shares the Spark driver's heap; on a cluster each
+    executor's heap is shared by its cores.  Spark allocates the whole budget
+    in every task at once, so a fixed large value would exhaust a small heap.
+    """
+    if config.tree_max_memory_mb is not None:
+        return int(config.tree_max_memory_mb)
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap = _size_mb(conf.get("spark.driver.memory", "1g"))
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        heap = _size_mb(conf.get("spark.executor.memory", "1g"))
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return int(min(1024, max(32, heap / max(1, cores) / 4)))
+
+
+def candidate_models(config: ListingConfig = DEFAULT_CONFIG, memory_mb: int = 256) -> list[tuple[str, object]]:
+    """The three estimators in tie-break order; ``memory_mb`` is the trees' per-task statistics budget."""
     return [
         (MODEL_NAMES[0], LinearRegression(
             featuresCol="features", labelCol="label", maxIter=config.linear_max_iter,
@@ -91,13 +120,13 @@ def candidate_models(config: ListingConfig = DEFAULT_CONFIG) -> list[tuple[str,
         )),
         (MODEL_NAMES[1], DecisionTreeRegressor(
             featuresCol="features", labelCol="label", maxDepth=config.tree_max_depth,
-            maxBins=config.max_bins, seed=config.seed, maxMemoryInMB=config.tree_max_memory_mb,
+            maxBins=config.max_bins, seed=config.seed, maxMemoryInMB=memory_mb,
             cacheNodeIds=config.tree_cache_node_ids,
         )),
         (MODEL_NAMES[2], RandomForestRegressor(
             featuresCol="features", labelCol="label", numTrees=config.forest_num_trees,
             maxDepth=config.forest_max_depth, maxBins=config.max_bins, seed=config.seed,
-            maxMemoryInMB=config.tree_max_memory_mb, cacheNodeIds=config.tree_cache_node_ids,
+            maxMemoryInMB=memory_mb, cacheNodeIds=config.tree_cache_node_ids,
         )),
     ]
 

@@ -31,7 +31,7 @@ from dwellstat.operators.features import (
 )
 from dwellstat.operators.models import (
     assemble_features, candidate_models, compare_models, feature_importances,
-    fit_category_indexer, select_best_model,
+    fit_category_indexer, select_best_model, tree_memory_budget,
 )
 from dwellstat.operators.partitioning import spread
 from dwellstat.operators.quantiles import accuracy_for, clean_value
@@ -242,7 +242,8 @@ def train(
     assembled = spark.read.parquet(assembled_path)
     train_rows = spread(assembled.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = [est.fit(train_rows) for _, est in candidate_models(config)]
+        budget = tree_memory_budget(spark, config)
+        models = [est.fit(train_rows) for _, est in candidate_models(config, budget)]
     finally:
         train_rows.unpersist()
     test = assembled.where(F.col("split") == "test")
