@@ -1,19 +1,22 @@
 """Feed ingestion as a stateful Structured Streaming query.
 
 Feed lines arrive as Parquet files of (line_id, file_name, line_no,
-received_at, line).  A data line can only be read with its own file's header,
-and a redelivered file must add nothing, so the query keeps per-file state
-with ``applyInPandasWithState``, keyed by file name:
-
-- the file's header names, once line 0 has been seen;
-- the line numbers already emitted, so a repeated delivery is dropped however
-  late it arrives;
-- data lines that arrived before their header, held until it comes.
-
-A file's state is bounded by the file's own size (5 to a few thousand lines),
-and files spread over all tasks by the hash of their name.  Rows go to the
-exactly-once Parquet file sink, and the checkpoint folder holds the state and
-progress, so a restart resumes without losing or repeating a row.
+received_at, line).  A redelivered file must add nothing, and a data line can
+only be read with its own file's header, so the query works in two stateful
+steps:
+
+- ``dropDuplicates(file_name, line_no)`` drops a repeated line however late it
+  arrives; its state is spread over tasks by the hash of the line's key, so a
+  file holding a large share of all lines is spread too;
+- ``applyInPandasWithState`` matches lines with headers, keyed by file name
+  and one of ``FEED_BUCKETS`` buckets of line numbers.  The header line is
+  copied to every bucket of its file.  A group keeps only the header and the
+  data lines that arrived before it; once the header is known, lines pass
+  straight through.
+
+Rows go to the exactly-once Parquet file sink, and the checkpoint folder
+holds the state and progress, so a restart resumes without losing or
+repeating a row.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ from dwellstat.config import RAW_TEXT_COLUMNS
 from dwellstat.functions.csvtext import BYTE_ORDER_MARK
 from dwellstat.schemas import INGESTED_FEED, RAW_FEED
 
-STATE_SCHEMA = "header string, emitted string, pending string"
+STATE_SCHEMA = "header string, pending string"
+# Buckets of line numbers per file: the lines of one large file spread over
+# this many state groups.
+FEED_BUCKETS = 32
 # The state function and its helpers travel to the Python workers by value,
 # so executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,11 +93,10 @@ def feed_line_parser(aliases: dict[str, str], columns=RAW_TEXT_COLUMNS):
     def parse(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         file_name = key[0]
         if state.exists:
-            header_json, emitted_json, pending_json = state.get
+            header_json, pending_json = state.get
         else:
-            header_json, emitted_json, pending_json = None, "[]", "[]"
+            header_json, pending_json = None, "[]"
         header = json.loads(header_json) if header_json else None
-        emitted = set(json.loads(emitted_json))
         pending = {int(n): line for n, line in json.loads(pending_json)}
         for pdf in batches:
             for line_no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
@@ -99,27 +104,27 @@ def feed_line_parser(aliases: dict[str, str], columns=RAW_TEXT_COLUMNS):
                 if line_no == 0:
                     if header is None:
                         header = header_names(line)
-                elif line_no not in emitted and line_no not in pending:
+                else:
                     pending[line_no] = line
         ready: list[tuple[int, str]] = []
         if header is not None and pending:
             ready = sorted(pending.items())
-            emitted.update(pending)
             pending = {}
-        state.update((
-            json.dumps(header) if header is not None else None,
-            json.dumps(sorted(emitted)),
-            json.dumps(sorted(pending.items())),
-        ))
+        state.update((json.dumps(header) if header is not None else None, json.dumps(sorted(pending.items()))))
         rows = rows_for(file_name, header, ready) if ready else []
         yield pd.DataFrame(rows, columns=out_columns).astype({"line_no": "int32"})
 
     return parse
 
 
-def ingest_feed_stream(lines: DataFrame, aliases: dict[str, str]) -> DataFrame:
+def ingest_feed_stream(lines: DataFrame, aliases: dict[str, str], buckets: int = FEED_BUCKETS) -> DataFrame:
     """Parsed raw listing rows of a stream of feed lines."""
-    return lines.select("file_name", "line_no", "line").groupBy("file_name").applyInPandasWithState(
+    distinct = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    bucket = F.when(
+        F.col("line_no") == 0, F.sequence(F.lit(0), F.lit(buckets - 1))
+    ).otherwise(F.array(F.pmod(F.xxhash64("line_no"), F.lit(buckets)).cast("int")))
+    spread = distinct.select("file_name", F.explode(bucket).alias("bucket"), "line_no", "line")
+    return spread.groupBy("file_name", "bucket").applyInPandasWithState(
         feed_line_parser(aliases), INGESTED_FEED, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
     )
 
