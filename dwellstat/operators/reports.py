@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.config import (
@@ -215,12 +215,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     return full.select("o.col_a", "o.col_b", "corr")
 
 
-def preview(df: DataFrame, n: int = DEFAULT_CONFIG.top_k) -> DataFrame:
-    """The first ``n`` cleaned listings by price and area descending, then address and the rest ascending."""
-    rest = [c for c in CLEANED_COLUMNS if c not in ("price_per_m2", "area", "address")]
-    order = [F.desc_nulls_last("price_per_m2"), F.desc_nulls_last("area"), F.asc_nulls_last("address")]
-    order += [F.asc_nulls_last(c) for c in rest]
-    return df.orderBy(*order).limit(n).select(*CLEANED_COLUMNS)
+def preview(
+    df: DataFrame, n: int = DEFAULT_CONFIG.top_k, cols: Sequence[str] | None = None,
+    order_by: Sequence[Column] | None = None,
+) -> DataFrame:
+    """The first ``n`` rows of ``cols`` (the cleaned columns by default) in ``order_by``.
+
+    The default order is unit price and area descending, then address and the
+    remaining cleaned columns ascending, NULLs last: a total order, so the same
+    rows come back however the table is partitioned.  Each task keeps only its
+    own first ``n`` rows; there is no global sort.
+    """
+    if order_by is None:
+        rest = [c for c in CLEANED_COLUMNS if c not in ("price_per_m2", "area", "address")]
+        order_by = [F.desc_nulls_last("price_per_m2"), F.desc_nulls_last("area"), F.asc_nulls_last("address")]
+        order_by += [F.asc_nulls_last(c) for c in rest]
+    return df.orderBy(*order_by).limit(n).select(*(cols or CLEANED_COLUMNS))
 
 
 def prediction_extent(
@@ -250,6 +260,9 @@ def residuals_by_district(scored: DataFrame, by: str = "district") -> DataFrame:
     )
 
 
-def prediction_extract(scored: DataFrame, n: int = DEFAULT_CONFIG.extract_rows) -> DataFrame:
-    """At most ``n`` scored rows in the extract columns."""
-    return scored.select(*EXTRACT_COLUMNS).limit(n)
+def prediction_extract(
+    scored: DataFrame, n: int = DEFAULT_CONFIG.extract_rows, order_by: Sequence[Column] | None = None,
+) -> DataFrame:
+    """At most ``n`` scored rows in the extract columns, the first ``n`` in ``order_by`` when given."""
+    rows = scored.orderBy(*order_by) if order_by else scored
+    return rows.select(*EXTRACT_COLUMNS).limit(n)
\ No newline at end of file
