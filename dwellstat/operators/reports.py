@@ -50,15 +50,30 @@ def ward_price_summary(df: DataFrame, k: int = DEFAULT_CONFIG.top_k) -> DataFram
     )
 
 
-def house_type_price_summary(df: DataFrame) -> DataFrame:
-    """Per house type: row count, mean unit price and mean total price, rounded to 2 decimals."""
-    return df.groupBy("house_type").agg(
+def category_price_summary(df: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: row count, mean unit price and mean total price, rounded to 2 decimals.
+
+    Every value is a group, the NULL and 'Unknown' ones included.  One grouped
+    aggregate with map-side combining: a value holding a third of all rows
+    costs one small buffer per task before the shuffle, never a large task.
+    """
+    return df.groupBy(by).agg(
         F.count(F.lit(1)).alias("listings"),
         F.round(F.avg("price_per_m2"), 2).alias("avg_price_per_m2"),
         F.round(F.avg("total_price_million"), 2).alias("avg_total_price_million"),
     )
 
 
+def house_type_price_summary(df: DataFrame) -> DataFrame:
+    """Per house type: row count, mean unit price and mean total price, rounded to 2 decimals."""
+    return category_price_summary(df, "house_type")
+
+
+def legal_status_price_summary(df: DataFrame) -> DataFrame:
+    """Per legal status: row count, mean unit price and mean total price, rounded to 2 decimals."""
+    return category_price_summary(df, "legal_status")
+
+
 def monthly_group_prices(
     df: DataFrame, by: str = "district", date_col: str = "date", col: str = "price_per_m2",
 ) -> DataFrame:

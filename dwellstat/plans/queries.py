@@ -346,6 +346,11 @@ def house_type_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.house_type_price_summary(processed_table(spark, sf_dir))
 
 
+def legal_status_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listing count, mean unit price and mean total price per legal status of the prepared rows."""
+    return reports.legal_status_price_summary(processed_table(spark, sf_dir))
+
+
 def histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.histogram(analysis_rows(spark, sf_dir))
 

@@ -190,3 +190,35 @@ def test_csv_round_trip_keeps_rows(spark, sf_dir):
     back = q.csv_round_trip(spark, sf_dir)
     src = q.analysis_extract(spark, sf_dir)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def _half_up(x):
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_legal_status_summary_matches_brute_force(spark, sf_dir):
+    prepared = q.processed_table(spark, sf_dir).select("legal_status", "price_per_m2", "total_price_million")
+    groups = {}
+    for status, unit, total in prepared.collect():
+        groups.setdefault(status, []).append((unit, total))
+    got = {r["legal_status"]: r for r in q.legal_status_price_summary(spark, sf_dir).collect()}
+    assert set(got) == set(groups)
+    for status, rows in groups.items():
+        units = [u for u, _ in rows if u is not None]
+        totals = [t for _, t in rows if t is not None]
+        assert got[status]["listings"] == len(rows)
+        assert got[status]["avg_price_per_m2"] == pytest.approx(_half_up(sum(units) / len(units)), abs=0.011)
+        assert got[status]["avg_total_price_million"] == pytest.approx(_half_up(sum(totals) / len(totals)), abs=0.011)
+
+
+def test_category_summary_keeps_null_and_unknown_groups(spark):
+    df = spark.createDataFrame(
+        [("Sổ đỏ", 10.0, 1.0), ("Sổ đỏ", 20.005, 2.0), (None, 5.0, None), ("Unknown", 1.125, 3.0), (None, 7.0, 4.0)],
+        "legal_status string, price_per_m2 double, total_price_million double",
+    )
+    got = {r["legal_status"]: r for r in reports.legal_status_price_summary(df).collect()}
+    assert set(got) == {"Sổ đỏ", None, "Unknown"}
+    assert got[None]["listings"] == 2 and got[None]["avg_total_price_million"] == 4.0
+    assert got["Unknown"]["avg_price_per_m2"] == 1.13
+    assert got["Sổ đỏ"]["listings"] == 2 and got["Sổ đỏ"]["avg_total_price_million"] == 1.5
