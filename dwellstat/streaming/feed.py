@@ -17,6 +17,9 @@ steps:
 Rows go to the exactly-once Parquet file sink, and the checkpoint folder
 holds the state and progress, so a restart resumes without losing or
 repeating a row.
+
+A second query reads that sink as a stream, cleans the rows by the listing
+rules and keeps a running count of cleaned feed listings per district.
 """
 
 from __future__ import annotations
@@ -33,9 +36,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dwellstat.config import RAW_TEXT_COLUMNS
+from dwellstat.config import DEFAULT_CONFIG, RAW_TEXT_COLUMNS, ListingConfig
 from dwellstat.functions.csvtext import BYTE_ORDER_MARK
 from dwellstat.schemas import INGESTED_FEED, RAW_FEED
+from dwellstat.streaming.listings import clean_stream
 
 STATE_SCHEMA = "header string, pending string"
 # Buckets of line numbers per file: the lines of one large file spread over
@@ -155,3 +159,51 @@ def start_feed_ingest(
 def ingested_table(spark: SparkSession, out_path: str) -> DataFrame:
     """The feed rows committed so far."""
     return spark.read.schema(INGESTED_FEED).parquet(out_path).select(*INGESTED_FEED.fieldNames())
+
+
+def read_ingested_stream(spark: SparkSession, out_path: str) -> DataFrame:
+    """The ingested feed rows as a stream, read through the ingest query's sink log.
+
+    Reading the sink folder itself (not a glob) makes the file source follow
+    the sink's commit log, so only committed files are read, each once.
+    """
+    return spark.readStream.schema(INGESTED_FEED).parquet(out_path)
+
+
+def feed_district_counts_stream(ingested: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Running count of cleaned feed listings per district (NULL district its own group).
+
+    The feed rows go through the same streaming cleaning as scraped listings,
+    deduplication against every row kept before included, then one running
+    count per district; the state is one row per kept listing for the
+    deduplication and one per district for the count.
+    """
+    return clean_stream(ingested, config).groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def start_feed_district_counts(
+    spark: SparkSession, out_path: str, counts_path: str, checkpoint: str,
+    config: ListingConfig = DEFAULT_CONFIG, available_now: bool = True, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keeps the per-district count of cleaned feed listings at ``counts_path`` current.
+
+    The table is small (one row per district) and rewritten whole after each
+    micro-batch, so a replayed batch is harmless.
+    """
+    counts = feed_district_counts_stream(read_ingested_stream(spark, out_path), config)
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(counts_path)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(replace).queryName("feed_district_counts")
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def feed_district_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The running count of cleaned feed listings per district."""
+    return spark.read.parquet(counts_path).select("district", F.col("listings").cast("long"))
