@@ -66,8 +66,10 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     else:
         rows = rows.withColumn("part", F.lit(None).cast("long"))
 
-    placed = rows.repartitionByRange("prefix", "digest", "part").withColumn("content", content)
-    equal = Window.partitionBy("prefix", "digest", "part", "content")
+    # A constant among the keys would hide from the planner that the rows are already in place.
+    keys = ["prefix", "digest", "part"] if large else ["prefix", "digest"]
+    placed = rows.repartitionByRange(*keys).withColumn("content", content)
+    equal = Window.partitionBy(*keys, "content")
     elected = equal.orderBy(length.desc(), identifier.asc_nulls_last())
     grouped = placed.select(
         "row",
