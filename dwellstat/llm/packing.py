@@ -11,6 +11,7 @@ smallest possible number of sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,14 +55,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return rows.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+def _loads(bins: Bins, lengths: list[int]) -> list[int]:
+    return [sum([lengths[i] for i in members]) for members in bins]
+
+
 def fill(bins: Bins, items: np.ndarray, lengths: list[int], capacity: int) -> Bins:
-    """Adds ``items``, longest first, each to the bin that it fills best."""
+    """Adds ``items``, in the given order, each to the bin that it fills best."""
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0
-    for number, members in enumerate(bins):
-        room = capacity - sum(lengths[i] for i in members)
-        by_room[room].append(number)
-        rooms |= 1 << room
+    for number, load in enumerate(_loads(bins, lengths)):
+        by_room[capacity - load].append(number)
+        rooms |= 1 << (capacity - load)
     for item in items.tolist():
         size = lengths[item]
         fitting = rooms >> size
@@ -81,13 +85,14 @@ def fill(bins: Bins, items: np.ndarray, lengths: list[int], capacity: int) -> Bi
 
 def crossover(first: Bins, second: Bins, lengths: list[int], capacity: int, random: np.random.Generator) -> Bins:
     """Injects about half of the well-filled bins of ``second`` into ``first``."""
-    filled = np.array([sum(lengths[i] for i in members) for members in second])
+    filled = np.array(_loads(second, lengths))
     good = np.flatnonzero((filled >= np.median(filled)) & (random.random(len(second)) < 0.5))
     injected = [list(second[i]) for i in good]
-    taken = {i for members in injected for i in members}
+    taken = set(chain.from_iterable(injected))
     kept = [list(members) for members in first if taken.isdisjoint(members)]
-    placed = taken.union(*kept)
-    displaced = np.array([i for i in range(len(lengths)) if i not in placed], dtype=int)
+    free = np.ones(len(lengths), dtype=bool)
+    free[np.fromiter(chain.from_iterable(injected + kept), dtype=int)] = False
+    displaced = np.flatnonzero(free)
     return fill(injected + kept, displaced[np.argsort(-np.array(lengths)[displaced], kind="stable")], lengths, capacity)
 
 
@@ -95,21 +100,20 @@ def evolve(lengths: list[int], capacity: int, seed: int, elites: list[Bins] = ()
     """The best packing found from ``elites`` and fresh best-fit packings."""
     random, sizes = np.random.default_rng(seed), np.array(lengths)
     fewest = -(-int(sizes.sum()) // capacity)
-    quality = lambda bins: (len(bins), -sum(sum(lengths[i] for i in members) ** 2 for members in bins))
-    population = sorted(elites, key=quality)
-    for attempt in range(POPULATION):
-        if population and len(population[0]) == fewest:
-            return population[0]
-        noise = random.normal(0, 0.02 * capacity * attempt, len(sizes)) if attempt else 0
-        population.append(fill([], np.argsort(-(sizes + noise), kind="stable"), lengths, capacity))
-        population.sort(key=quality)
+    judged = lambda bins: (len(bins), -int((np.array(_loads(bins, lengths)) ** 2).sum()), bins)
+    ranked = lambda packings: sorted(packings, key=lambda p: p[:2])[:POPULATION]
+    population = ranked(map(judged, elites))
+    for attempt in range(POPULATION - len(population)):
+        if population and population[0][0] == fewest:
+            break
+        noise = random.normal(0, 0.02 * capacity * (attempt + len(elites)), len(sizes))
+        population = ranked([*population, judged(fill([], np.argsort(-(sizes + noise), kind="stable"), lengths, capacity))])
     for _ in range(GENERATIONS):
-        if len(population[0]) == fewest:
+        if population[0][0] == fewest or len(population) < 2:
             break
         one, other = random.choice(len(population), 2, replace=False)
-        population.append(crossover(population[one], population[other], lengths, capacity, random))
-        population = sorted(population, key=quality)[:POPULATION]
-    return population[0]
+        population = ranked([*population, judged(crossover(population[one][2], population[other][2], lengths, capacity, random))])
+    return population[0][2]
 
 
 def _assignment(bins: Bins, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:

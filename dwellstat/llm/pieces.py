@@ -25,6 +25,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dwellstat.llm.tokenizing import Memo
+
 SPACE = "▁"
 CACHED_STRETCHES = 300_000
 
@@ -47,8 +49,7 @@ class PieceEncoder:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.compatible = lru_cache(1 << 18)(lambda left, right: self.merged(left + right) == [left, right])
-        self.stretches: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.stretches, self.words = Memo(self._stretch, CACHED_STRETCHES), Memo(self._word, CACHED_STRETCHES)
 
     def merged(self, text: str) -> list[str]:
         """The plain merge procedure on a short text: join the best neighbours until none can be joined."""
@@ -87,33 +88,23 @@ class PieceEncoder:
         return [piece for piece, _ in found]
 
     def _stretch(self, text: str) -> tuple[int, ...]:
-        ids = self.stretches.get(text)
-        if ids is None:
-            if text in self.ids or all(c in self.ids for c in text):
-                ids = tuple(self.ids[p] for p in self.search(text))
-            else:  # a character outside the vocabulary stands alone
-                ids = tuple(self.bytes[b] for b in text.encode("utf-8"))
-            self.stretches[text] = ids
-        return ids
+        if all(c in self.ids for c in text):
+            return tuple(self.ids[p] for p in self.search(text))
+        return tuple(self.bytes[b] for b in text.encode("utf-8"))  # a character outside the vocabulary stands alone
 
     def _word(self, text: str) -> tuple[int, ...]:
         cuts = [0, *(i + 1 for i in range(len(text) - 1) if text[i : i + 2] not in self.joined), len(text)]
-        return tuple(chain.from_iterable(self._stretch(text[a:b]) for a, b in zip(cuts, cuts[1:])))
+        return tuple(chain.from_iterable(self.stretches[text[a:b]] for a, b in zip(cuts, cuts[1:])))
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of ``text`` with the end id; NULL counts as empty."""
         if not text:
             return [self.end]
         parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE))
-        words = self.words
-        for part in set(parts).difference(words):
-            words[part] = self._word(part)
-        ids = list(chain.from_iterable(map(words.__getitem__, parts)))
+        ids = list(chain.from_iterable(map(self.words.__getitem__, parts)))
         ids.append(self.end)
-        if len(words) > CACHED_STRETCHES:
-            words.clear()
-        if len(self.stretches) > CACHED_STRETCHES:
-            self.stretches.clear()
+        self.words.trim()
+        self.stretches.trim()
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.llm.fm_index import FMIndex
-from dwellstat.sources.storage import new_run_dir
 
 WINDOW = 20
 ANCHOR_WORDS = 6
@@ -147,17 +146,12 @@ def _searched(window: int):
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``start`` and ``stop``: word ranges of ``docs`` that occurred earlier.
 
-    ``docs`` has ``doc_id`` and ``text``.  Ranges may overlap.  Documents without an id take no part.
+    ``docs`` has ``doc_id``, never NULL, and ``text``.  Ranges may overlap.
     """
-    spark = docs.sparkSession
-    docs = docs.where("doc_id is not null")
-    stored = new_run_dir(spark, "segments")
-    docs.mapInArrow(_anchored(window), "anchor bigint, content bigint, doc_id bigint, start int, n int").write.parquet(stored)
-    every = spark.read.parquet(stored)
-    shards = every.count() // SEGMENTS_PER_SHARD + 1
-
+    every = docs.mapInArrow(_anchored(window), "anchor bigint, content bigint, doc_id bigint, start int, n int")
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
-    shared = every.join(common, "anchor", "left_semi")
+    shared = every.join(common, "anchor", "left_semi").checkpoint()
+    shards = shared.count() // SEGMENTS_PER_SHARD + 1
     place = F.struct("doc_id", "start")
     distinct = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max("n").alias("n"), F.count(F.lit(1)).alias("times"))
     distinct = distinct.checkpoint()
@@ -198,12 +192,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", do
     The kept words are joined by single blanks; a NULL text has none.  Rows without an id are
     kept whole.  An id names one document: rows that share an id lose the same word ranges.
     """
-    narrow = docs.select(docs[f"`{doc_id}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
+    # Both joins with the texts shuffle the same rows by the same key, so Spark writes that shuffle once.
+    named = docs.where(docs[f"`{doc_id}`"].isNotNull())
+    narrow = named.select(named[f"`{doc_id}`"].cast("long").alias("doc_id"), named[f"`{text}`"].alias("text"))
     spans = repeated_spans(narrow, window).groupBy(F.col("doc_id").alias("span_doc")).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans")
     )
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    joined = rows.join(spans, F.col("row")[doc_id] == F.col("span_doc"), "left")
+    row = lambda rows: F.struct(*[rows[f"`{c}`"] for c in docs.columns]).alias("row")
+    matched = named.join(spans, named[f"`{doc_id}`"] == spans["span_doc"], "left").select(row(named), spans["spans"])
+    nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
+    joined = matched.unionByName(nameless)
     outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint")
     kept = outside(F.col("row")[text], F.col("spans.start"), F.col("spans.stop"))
     return joined.select("row", kept.alias("kept")).select("row", "kept.*")

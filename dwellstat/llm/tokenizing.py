@@ -8,6 +8,9 @@ of its chunks in a row, and a chunk seen before is looked up, not encoded again.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +22,32 @@ _SPACES_BEYOND_ASCII = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x20
 _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 
 
+# How the two kinds of tokenizer split printable ASCII text before merging.
+_WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_BYTE_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+_BYTE_LEVEL_BLANK = "Ġ"
+
+
+class Memo(dict):
+    """Computes missing values and keeps at least the last ``limit`` of them between calls of ``trim``."""
+
+    def __init__(self, compute: Callable, limit: int = CACHED_CHUNKS):
+        super().__init__()
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+
+
 class ChunkEncoder:
     """``keeps_space``: white space is part of the tokens, as in byte-level vocabularies."""
 
@@ -26,44 +55,47 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_space = keeps_space
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.chunks: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.chunks, self.pieces = Memo(self._chunk), Memo(self._piece)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)])
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
     def _chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode("utf-8")
-        if any(s in text for s in self.special):
+        text, tokenizer = chunk.decode("utf-8"), self.tokenizer
+        if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
-        tokenizer, pieces, packed = self.tokenizer, self.pieces, []
-        if tokenizer.normalizer is not None:
-            text = tokenizer.normalizer.normalize_str(text)
-        for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = pieces[piece] = np.array([t.id for t in tokenizer.model.tokenize(piece)], dtype="<u4").tobytes()
-            packed.append(ids)
-        return b"".join(packed)
+        if not (text.isascii() and text.isprintable()):
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            parts = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        elif self.keeps_space:
+            parts = [p.replace(" ", _BYTE_LEVEL_BLANK) for p in _BYTE_PARTS.findall(text)]
+        else:
+            parts = _WORD_PARTS.findall(text.lower())
+        return b"".join(map(self.pieces.__getitem__, parts))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         if not text:
             return b""
-        if self.keeps_space:
-            if not text.isascii() and _OTHER_SPACE.search(text):
-                return self._whole(text)
-            parts = _CHUNKS_WITH_SPACE.findall(text.encode("utf-8"))
-        else:
-            parts = text.encode("utf-8").split()
-        chunks = self.chunks
-        for part in set(parts).difference(chunks):
-            chunks[part] = self._chunk(part)
-        ids = b"".join(map(chunks.__getitem__, parts))
-        if len(chunks) > CACHED_CHUNKS:
-            chunks.clear()
-        if len(self.pieces) > CACHED_CHUNKS:
-            self.pieces.clear()
+        data = text.encode("utf-8")
+        if not self.keeps_space:
+            parts = data.split()
+        elif not text.isascii() and _OTHER_SPACE.search(text):
+            return self._whole(text)
+        elif b"  " in data or b"\0" in data:
+            parts = _CHUNKS_WITH_SPACE.findall(data)
+        else:  # single blanks: each starts a chunk
+            parts = data.replace(b" ", b"\0 ").split(b"\0")
+        ids = b"".join(map(self.chunks.__getitem__, parts))
+        self.chunks.trim()
+        self.pieces.trim()
         return ids
 
 
