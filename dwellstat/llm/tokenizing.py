@@ -25,7 +25,8 @@ _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 # How the two kinds of tokenizer split printable ASCII text before merging.
 _WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+")
 _BYTE_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-_BYTE_LEVEL_BLANK = "Ġ"
+_BYTE_LEVEL = str.maketrans({" ": "Ġ", "\n": "Ċ"})
+_LONG_SPACE = re.compile(rb"[ \t-\r]{3}|[ \t-\r]{2}$")
 
 
 class Memo(dict):
@@ -70,12 +71,12 @@ class ChunkEncoder:
         text, tokenizer = chunk.decode("utf-8"), self.tokenizer
         if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
-        if not (text.isascii() and text.isprintable()):
+        if not (text.isascii() and text.lstrip("\n").isprintable()):
             if tokenizer.normalizer is not None:
                 text = tokenizer.normalizer.normalize_str(text)
             parts = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         elif self.keeps_space:
-            parts = [p.replace(" ", _BYTE_LEVEL_BLANK) for p in _BYTE_PARTS.findall(text)]
+            parts = [p.translate(_BYTE_LEVEL) for p in _BYTE_PARTS.findall(text)]
         else:
             parts = _WORD_PARTS.findall(text.lower())
         return b"".join(map(self.pieces.__getitem__, parts))
@@ -89,10 +90,10 @@ class ChunkEncoder:
             parts = data.split()
         elif not text.isascii() and _OTHER_SPACE.search(text):
             return self._whole(text)
-        elif b"  " in data or b"\0" in data:
+        elif b"\0" in data or _LONG_SPACE.search(data):
             parts = _CHUNKS_WITH_SPACE.findall(data)
-        else:  # single blanks: each starts a chunk
-            parts = data.replace(b" ", b"\0 ").split(b"\0")
+        else:  # without longer runs of white space, every blank and line break can start a chunk
+            parts = data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")
         ids = b"".join(map(self.chunks.__getitem__, parts))
         self.chunks.trim()
         self.pieces.trim()
