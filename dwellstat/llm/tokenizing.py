@@ -26,7 +26,7 @@ _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 _WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+")
 _BYTE_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 _BYTE_LEVEL = str.maketrans({" ": "Ġ", "\n": "Ċ"})
-_LONG_SPACE = re.compile(rb"[ \t-\r]{3}|[ \t-\r]{2}$")
+_UNUSUAL_SPACE = (b"  ", b"\n\n", b"\n ", b" \n", b"\t", b"\r", b"\v", b"\f", b"\0")
 
 
 class Memo(dict):
@@ -90,9 +90,9 @@ class ChunkEncoder:
             parts = data.split()
         elif not text.isascii() and _OTHER_SPACE.search(text):
             return self._whole(text)
-        elif b"\0" in data or _LONG_SPACE.search(data):
+        elif any(space in data for space in _UNUSUAL_SPACE):
             parts = _CHUNKS_WITH_SPACE.findall(data)
-        else:  # without longer runs of white space, every blank and line break can start a chunk
+        else:  # without runs of white space, every blank and line break can start a chunk
             parts = data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")
         ids = b"".join(map(self.chunks.__getitem__, parts))
         self.chunks.trim()
