@@ -21,6 +21,13 @@ CLEANED_COLUMNS = RAW_TEXT_COLUMNS
 CATEGORY_COLUMNS = ("district", "ward", "house_type", "legal_status")
 MEASURE_COLUMNS = ("area", "length", "width", "floors")
 COUNT_COLUMNS = ("bedrooms",)
+# Header of a scraped CSV export, by column name.
+RAW_HEADERS = {
+    "date": "Ngày", "address": "Địa chỉ", "district": "Quận", "ward": "Huyện", "house_type": "Loại hình nhà ở",
+    "legal_status": "Giấy tờ pháp lý", "floors": "Số tầng", "bedrooms": "Số phòng ngủ", "area": "Diện tích",
+    "length": "Dài", "width": "Rộng", "price_per_m2": "Giá/m2",
+}
+
 NUMERIC_COLUMNS = ("area", "length", "width", "floors", "bedrooms", "price_per_m2")
 
 # Columns the processed table adds to the cleaned ones.
@@ -93,17 +100,18 @@ class ListingConfig:
     forest_num_trees: int = 100
     forest_max_depth: int = 10
     max_bins: int = 512
-    # Memory each task may use for one pass of tree growing; more nodes grow
-    # per pass over the data, with the same trees.  None sizes it from the
-    # memory each task has (see operators.models.tree_memory_budget).
-    tree_max_memory_mb: int | None = None
+    # Node statistics one task may hold while trees grow.  Every task allocates up
+    # to this much at once, and the forest's draws depend on it, so it is a setting
+    # and never derived from the machine.
+    tree_max_memory_mb: int = 64
+    # Partitions of the training rows; the forest's bootstrap draws depend on them.
+    training_partitions: int = 32
     tree_cache_node_ids: bool = True
     extract_rows: int = 1000
     sample_rows: int = 3000
     histogram_bins: int = 50
     whisker: float = 1.5
     top_k: int = 10
-    broadcast_row_limit: int = 1_000_000
 
 
 DEFAULT_CONFIG = ListingConfig()

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dwellstat.operators.joins import small_side
 
 FINAL_ROWS = 1_000_000  # at most this many bracketed values per rank are sorted exactly, in one task
 SKETCH_ACCURACY = 10_000  # rank error 1/10,000 of the bracket per round
@@ -125,7 +124,7 @@ def order_statistics(
 
     for _ in range(MAX_ROUNDS):
         state = state.checkpoint(eager=True)
-        joined = values.join(small_side(state), keys)
+        joined = values.join(state, keys)
         sketch = joined.groupBy(*keys).agg(
             *[F.count_if(inside(t)).alias(f"m{t}") for t in T],
             *[F.percentile_approx(F.when(inside(t), F.col("v")), grid, SKETCH_ACCURACY).alias(f"g{t}") for t in T],
@@ -154,7 +153,7 @@ def order_statistics(
             narrowed[f"b{t}"] = F.when(active, F.element_at(F.col(f"g{t}"), (ib + 1).cast("int")).cast("double"))
         state = state.withColumns(narrowed).drop(*[f"g{t}" for t in T])
         state = state.checkpoint(eager=True)
-        joined = values.join(small_side(state), keys)
+        joined = values.join(state, keys)
         counts = joined.groupBy(*keys).agg(
             *[F.count_if(inside(t) & (F.col("v") < F.col(f"a{t}"))).alias(f"lt_a{t}") for t in T],
             *[F.count_if(inside(t) & (F.col("v") == F.col(f"a{t}"))).alias(f"eq_a{t}") for t in T],
@@ -187,7 +186,7 @@ def order_statistics(
     state = state.select(
         *keys, *[F.col(f"{p}{t}") for p in ("k", "lo", "hi", "below", "ans") for t in T]
     ).checkpoint(eager=True)
-    joined = values.join(small_side(state), keys)
+    joined = values.join(state, keys)
     open_slots = F.array(*[F.when(inside(t), F.lit(t)) for t in T])
     candidates = joined.select(*keys, "v", F.explode(open_slots).alias("slot")).where(F.col("slot").isNotNull())
     w = Window.partitionBy(*keys, "slot").orderBy("v")
@@ -197,7 +196,7 @@ def order_statistics(
             F.struct(F.lit(t).alias("slot"), (F.col(f"k{t}") - F.col(f"below{t}")).alias("want")) for t in T
         ])).alias("s")
     ).select(*keys, "s.slot", "s.want")
-    picked = ranked.join(small_side(offsets), [*keys, "slot"]).where(F.col("local_rank") == F.col("want"))
+    picked = ranked.join(offsets, [*keys, "slot"]).where(F.col("local_rank") == F.col("want"))
     resolved = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("slot") == t, F.col("v"))).alias(f"r{t}") for t in T]
     )
@@ -212,7 +211,7 @@ def _rank_small_groups(values: DataFrame, keys: list[str], targets: DataFrame, s
     wanted = targets.select(*keys, *[F.col(f"k{t}").cast("long").alias(f"k{t}") for t in range(slots)])
     ranked = values.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("v")))
     wanted_rank = reduce(lambda a, b: a | b, [F.col("rank") == F.col(f"k{t}") for t in range(slots)])
-    hits = ranked.join(small_side(wanted), keys).where(wanted_rank)
+    hits = ranked.join(wanted, keys).where(wanted_rank)
     resolved = hits.groupBy(*keys).agg(
         *[F.max(F.when(F.col("rank") == F.col(f"k{t}"), F.col("v"))).alias(f"value{t}") for t in range(slots)]
     )

@@ -15,7 +15,6 @@ from dwellstat.config import (
     ANALYSIS_COLUMNS, CLEANED_COLUMNS, CORRELATION_COLUMNS, DEFAULT_CONFIG, EXTRACT_COLUMNS,
 )
 from dwellstat.functions.parsing import parse_date
-from dwellstat.operators.joins import small_side
 from dwellstat.operators.quantiles import interpolated_quantiles
 
 
@@ -183,7 +182,7 @@ def box_stats(
     fences = quart.withColumns({
         "lo_fence": F.col("q1") - whisker * iqr, "hi_fence": F.col("q3") + whisker * iqr,
     }).checkpoint(eager=True)
-    joined = values.join(small_side(fences.select(by, "lo_fence", "hi_fence")), by)
+    joined = values.join(fences.select(by, "lo_fence", "hi_fence"), by)
     ends = joined.groupBy(by).agg(
         F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("w_lo"),
         F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("w_hi"),
@@ -260,7 +259,7 @@ def prediction_extent(
 
 def attach_labels(df: DataFrame, labels: DataFrame, key: str = "feature") -> DataFrame:
     """Adds ``label`` from a lookup table, falling back to the key itself."""
-    lookup = small_side(labels.select(F.col(key), F.col("label").alias("_label")))
+    lookup = labels.select(F.col(key), F.col("label").alias("_label"))
     return df.join(lookup, key, "left").withColumn("label", F.coalesce(F.col("_label"), F.col(key))).drop("_label")
 
 

@@ -2,8 +2,7 @@
 
 Each job reads what the previous one wrote, writes its own table and returns
 small driver-side reports (counts, fill values, fences, metrics) gathered
-while the data is written: counters ride on the write through
-``DataFrame.observe``, so no report needs another pass over the table.
+while the data is written or from a cheap pass over stored columns.
 
 Every table a job writes goes under one run folder, given by the caller or
 made fresh under the session's checkpoint directory (a shared location on a
@@ -13,6 +12,7 @@ recomputes from stored files, never from a long lineage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -22,18 +22,19 @@ from pyspark.sql import functions as F
 
 from dwellstat.config import (
     ANALYSIS_COLUMNS, CLEANED_COLUMNS, DEFAULT_CONFIG, EXTRACT_COLUMNS, FEATURE_COLUMNS,
-    INDEXED_COLUMNS, MODEL_NAMES, ListingConfig,
+    INDEXED_COLUMNS, MODEL_NAMES, RAW_HEADERS, ListingConfig,
 )
 from dwellstat.functions.parsing import price_unit_present
-from dwellstat.operators.cleaning import deduplicate, parse_listing_columns, validity_condition
+from dwellstat.operators.cleaning import (
+    deduplicate, drop_index_column, loss_counts, parse_listing_columns, standardize_columns, validity_condition,
+)
 from dwellstat.operators.features import (
     FittedPreparation, PriceFences, apply_fills, apply_preparation, impute_medians,
 )
 from dwellstat.operators.models import (
     assemble_features, candidate_models, compare_models, feature_importances,
-    fit_category_indexer, select_best_model, tree_memory_budget,
+    fit_category_indexer, select_best_model,
 )
-from dwellstat.operators.partitioning import spread
 from dwellstat.operators.quantiles import accuracy_for, clean_value
 from dwellstat.operators.reports import analysis_extract, prediction_extract
 from dwellstat.operators.sampling import train_test_split
@@ -42,11 +43,14 @@ from dwellstat.schemas import (
     PROCESSED_LISTINGS,
 )
 from dwellstat.sources.files import (
-    export_csv, read_snapshot, write_partitioned, write_snapshot,
+    export_csv, read_partitioned, read_raw_csv, read_snapshot, write_partitioned, write_snapshot,
 )
 from dwellstat.sources.storage import new_run_dir
 
 
+log = logging.getLogger(__name__)
+
+
 class ReadBackMismatch(RuntimeError):
     """A table read back holds a different number of rows than was written."""
 
@@ -77,7 +81,7 @@ class PrepareResult:
     rows_after: int
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return read_snapshot(spark, self.path, PROCESSED_LISTINGS)
+        return read_partitioned(spark, self.path, PROCESSED_LISTINGS, "district")
 
 
 @dataclass
@@ -109,23 +113,17 @@ def run_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def clean(raw: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> CleanResult:
     """Cleans raw listings into the Parquet snapshot at ``out_path``, replacing earlier output.
 
-    One scan of the raw table and one shuffle (the deduplication).  Row losses
-    per step, NULL counts and the unit-price summary are observed during the
-    write; the snapshot is then read back and its row count checked.
+    One shuffle (the deduplication).  NULL counts and the unit-price summary are
+    observed as the rows are written.  Row losses per step come from an aggregate
+    over two raw columns: counters placed before a shuffle would count rows again
+    when a lost executor's tasks are repeated.
     """
     spark = raw.sparkSession
     units = [u for u, _ in config.price_units]
     marked = raw.withColumn("__unit_ok", F.coalesce(price_unit_present("price_per_m2", units), F.lit(False)))
     parsed = parse_listing_columns(marked, config)
     valid = F.col("__unit_ok") & validity_condition(F.col("price_per_m2"), F.col("area"), config)
-    raw_obs = Observation("raw_rows")
-    observed_raw = parsed.observe(
-        raw_obs,
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if("__unit_ok").alias("priced_rows"),
-        F.count_if(valid).alias("valid_rows"),
-    )
-    cleaned = deduplicate(observed_raw.where(valid).select(*CLEANED_COLUMNS))
+    cleaned = deduplicate(parsed.where(valid).select(*CLEANED_COLUMNS))
     out_obs = Observation("cleaned_rows")
     price = F.col("price_per_m2")
     observed = cleaned.observe(
@@ -137,7 +135,7 @@ def clean(raw: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG)
         F.max(price).alias("price_max"),
     )
     write_snapshot(observed, out_path)
-    r, o = raw_obs.get, out_obs.get
+    r, o = loss_counts(raw, config).first(), out_obs.get
     read_back = read_snapshot(spark, out_path, CLEANED_LISTINGS).count()
     if read_back != o["cleaned_rows"]:
         raise ReadBackMismatch(f"wrote {o['cleaned_rows']} cleaned rows, read back {read_back}")
@@ -149,6 +147,17 @@ def clean(raw: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG)
     )
 
 
+def clean_csv(spark: SparkSession, csv_path: str, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> CleanResult:
+    """Cleans a scraped CSV export: drops its index column, renames its headers, then as ``clean``.
+
+    Empty fields are missing values.  The shape of the file as read is logged.
+    """
+    raw = read_raw_csv(spark, csv_path)
+    log.info("read %d rows and %d columns from %s", raw.count(), len(raw.columns), csv_path)
+    named = standardize_columns(drop_index_column(raw), {header: name for name, header in RAW_HEADERS.items()})
+    return clean(named, out_path, config)
+
+
 def fit_preparation_one_pass(cleaned: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> FittedPreparation:
     """The six median fill values and the unit-price fences from one aggregate.
 
@@ -191,16 +200,9 @@ def prepare(
     """
     spark = cleaned.sparkSession
     fitted = fitted or fit_preparation_one_pass(cleaned, config)
-    before = Observation("prepare_before")
-    after = Observation("prepare_after")
-    source = cleaned.observe(before, F.count(F.lit(1)).alias("rows"))
-    processed = apply_preparation(source, fitted, config).observe(after, F.count(F.lit(1)).alias("rows"))
-    write_partitioned(processed, out_path, "district")
-    rows_after = after.get["rows"]
-    read_back = read_snapshot(spark, out_path, PROCESSED_LISTINGS).count()
-    if read_back != rows_after:
-        raise ReadBackMismatch(f"wrote {rows_after} processed rows, read back {read_back}")
-    return PrepareResult(path=out_path, fitted=fitted, rows_before=before.get["rows"], rows_after=rows_after)
+    write_partitioned(apply_preparation(cleaned, fitted, config), out_path, "district")
+    rows_after = read_snapshot(spark, out_path, PROCESSED_LISTINGS).count()
+    return PrepareResult(path=out_path, fitted=fitted, rows_before=cleaned.count(), rows_after=rows_after)
 
 
 def split_and_assemble(
@@ -240,10 +242,9 @@ def train(
     spark = processed.sparkSession
     indexer, assembled_path, rows_split_path = split_and_assemble(processed, out_dir, config)
     assembled = spark.read.parquet(assembled_path)
-    train_rows = spread(assembled.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = assembled.where(F.col("split") == "train").repartition(config.training_partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        budget = tree_memory_budget(spark, config)
-        models = [est.fit(train_rows) for _, est in candidate_models(config, budget)]
+        models = [est.fit(train_rows) for _, est in candidate_models(config)]
     finally:
         train_rows.unpersist()
     test = assembled.where(F.col("split") == "test")

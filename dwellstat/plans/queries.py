@@ -11,7 +11,6 @@ collects a table to the Spark driver.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 from dataclasses import dataclass
 
@@ -31,9 +30,9 @@ from dwellstat.operators.sampling import sample_rows as draw_sample
 from dwellstat.plans import jobs
 from dwellstat.schemas import ANALYSIS_EXTRACT, CLEANED_LISTINGS, PROCESSED_LISTINGS, RAW_LISTINGS
 from dwellstat.sources.files import (
-    export_csv, read_snapshot, read_typed_csv, write_partitioned, write_snapshot,
+    export_csv, read_partitioned, read_snapshot, read_typed_csv, write_partitioned, write_snapshot,
 )
-from dwellstat.sources.storage import new_run_dir, work_root
+from dwellstat.sources.storage import new_run_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -70,18 +69,18 @@ _RUNS: dict = {}
 _LOCK = threading.Lock()
 
 
-def _input_signature(path: str) -> str:
-    """Path plus modification time where the file system can tell it."""
-    try:
-        return f"{os.path.realpath(path)}@{os.stat(path).st_mtime_ns}"
-    except OSError:
-        return path
+def _input_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the input's files, their sizes and times, on any file system Spark reads."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(path).select(file.alias("file")).distinct()
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()
+    return f"{path}@{count}-{digest}"
 
 
 def listing_run(spark: SparkSession, sf_dir: str, stage: str = "train",
                 config: ListingConfig = DEFAULT_CONFIG) -> ListingRun:
     """The stage outputs for ``sf_dir`` up to ``stage`` ('clean', 'prepare' or 'train'), computed once."""
-    key = (spark.sparkContext.applicationId, _input_signature(table_path(sf_dir, "listings")), config)
+    key = (spark.sparkContext.applicationId, _input_signature(spark, table_path(sf_dir, "listings")), config)
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
@@ -287,12 +286,14 @@ def refresh_listing_tables(spark: SparkSession, sf_dir: str, out_dir: str | None
                            config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cleans and prepares from the raw rows, replacing both stored tables whole.
 
-    The two tables live in one fixed folder per input (under the checkpoint
-    directory unless ``out_dir`` is given), so running again replaces them.
+    The two tables live in one fixed folder per input (under the warehouse
+    directory unless ``out_dir`` is given), so a run in a later session replaces
+    them too.
     """
     if out_dir is None:
-        digest = hashlib.sha1(os.path.realpath(sf_dir).encode()).hexdigest()[:12]
-        out_dir = f"{work_root(spark)}/listing-tables-{digest}"
+        digest = hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:12]
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        out_dir = f"{warehouse}/listing-tables-{digest}"
     cleaned = jobs.clean(raw_listings(spark, sf_dir), f"{out_dir}/cleaned", config)
     prepared = jobs.prepare(cleaned.table(spark), f"{out_dir}/processed", config)
     return prepared.table(spark)
@@ -315,7 +316,7 @@ def partitioned_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     processed = processed_table(spark, sf_dir)
     path = new_run_dir(spark, "partitioned")
     write_partitioned(processed, path, "district")
-    return read_snapshot(spark, path, PROCESSED_LISTINGS)
+    return read_partitioned(spark, path, PROCESSED_LISTINGS, "district")
 
 
 def csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ never depend on inference or on partition-directory names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options that make an exported CSV read back exactly: doubled quotes inside
@@ -30,13 +31,18 @@ IMPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "FAILFAST",
+    # A mark no text holds: a quoted empty field is then an empty text, an absent one NULL.
+    "nullValue": "\u0001",
 }
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A UTF-8 CSV with a header line, every column read as text."""
-    reader = spark.read.option("header", "true").option("encoding", "UTF-8")
-    reader = reader.option("inferSchema", "false").option("escape", '"')
+    """A UTF-8 CSV with a header line, every column read as text and empty fields as NULL.
+
+    Quotes inside a field are doubled; fields may hold line breaks.
+    """
+    options = {**IMPORT_OPTIONS, "encoding": "UTF-8", "inferSchema": "false", "nullValue": "", "emptyValue": ""}
+    reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -71,6 +77,14 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = No
     return df.select(*schema.fieldNames())
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
+    """Reads a table partitioned by a text column that is never NULL.
+
+    Folder names cannot hold an empty text, so Spark reads it back as NULL; here it is empty again.
+    """
+    return read_snapshot(spark, path, schema).withColumn(by, F.coalesce(by, F.lit("")))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Writes a result table as CSV part files with a header line, replacing earlier output."""
     df.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)

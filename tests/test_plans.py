@@ -35,7 +35,7 @@ def test_district_filter_prunes_partitions(spark, sf_dir):
     processed = q.prepare_listing_features(spark, sf_dir)
     district = processed.select("district").first()[0]
     plan = _plan(processed.where(F.col("district") == district))
-    assert "PartitionFilters: [isnotnull(district" in plan
+    assert "PartitionFilters: [(coalesce(district" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
