@@ -11,9 +11,13 @@ form a segment.  Equal windows have equal anchors, so:
 1. segments whose anchor occurs once in the corpus are done;
 2. segments equal to an earlier one as a whole are repeats throughout;
 3. what remains, one segment of each distinct content, is indexed: shards of anchors each
-   build an FM-index and search all their windows in it.
+   build an FM-index and search all their windows in it;
+4. an anchor with very many distinct segments, as from a line that countless documents
+   quote in different surroundings, would overload its shard.  Its windows are grouped one
+   by one instead.
 
-Step 2 is a pre-aggregated group-by, so thousands of copies cost one indexed segment.
+Steps 2 and 4 are pre-aggregated group-bys, so thousands of copies cost one indexed segment
+and a frequent line is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from dwellstat.llm.fm_index import FMIndex
 WINDOW = 20
 ANCHOR_WORDS = 6
 SEGMENTS_PER_SHARD = 200_000
+SEGMENTS_PER_ANCHOR = 10_000
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -143,10 +148,25 @@ def _searched(window: int):
     return spans
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _grouped_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Repeated windows among ``passages``, each window compared by its words' hash under its anchor."""
+    words = F.split("passage", " ")
+    digests = F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.xxhash64(F.slice(words, i + 1, window)))
+    every = passages.select("anchor", "doc_id", "start", F.posexplode(digests).alias("at", "digest")).select(
+        "anchor", "digest", F.struct("doc_id", (F.col("start") + F.col("at")).alias("start")).alias("place")
+    )
+    firsts = every.groupBy("anchor", "digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    return every.join(firsts, ["anchor", "digest"]).where("place > first").select(
+        "place.doc_id", "place.start", (F.col("place.start") + window).alias("stop")
+    )
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
     """``doc_id``, ``start`` and ``stop``: word ranges of ``docs`` that occurred earlier.
 
-    ``docs`` has ``doc_id``, never NULL, and ``text``.  Ranges may overlap.
+    ``docs`` has ``doc_id``, never NULL, and ``text``.  Ranges may overlap.  Anchors with more
+    distinct segments than ``segments_per_anchor`` are searched by grouping their windows, the
+    others in FM-indexes; the ranges are the same.
     """
     every = docs.mapInArrow(_anchored(window), "anchor bigint, content bigint, doc_id bigint, start int, n int")
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
@@ -159,14 +179,20 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     whole = shared.join(copied, ["anchor", "content"]).where(place > F.col("first")).select(
         "doc_id", "start", (F.col("start") + F.col("n") + window - 1).alias("stop")
     )
-    mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("anchor")
-    wanted = distinct.join(mixed, "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "n")).alias("wanted")
-    )
-    passages = docs.join(wanted, "doc_id").mapInArrow(_cut(window), "anchor bigint, doc_id bigint, start int, passage string")
+    contents = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
+
+    def passages(anchors: DataFrame) -> DataFrame:
+        wanted = distinct.join(anchors.select("anchor"), "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "n")).alias("wanted")
+        )
+        return docs.join(wanted, "doc_id").mapInArrow(_cut(window), "anchor bigint, doc_id bigint, start int, passage string")
+
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    partial = passages.groupBy(shard).applyInArrow(_searched(window), "doc_id bigint, start int, stop int")
-    return whole.unionByName(partial)
+    indexed = passages(contents.where(F.col("contents") <= segments_per_anchor)).groupBy(shard).applyInArrow(
+        _searched(window), "doc_id bigint, start int, stop int"
+    )
+    frequent = _grouped_windows(passages(contents.where(F.col("contents") > segments_per_anchor)), window)
+    return whole.unionByName(indexed).unionByName(frequent)
 
 
 def _kept(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:

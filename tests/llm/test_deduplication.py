@@ -138,6 +138,18 @@ def test_repeated_passages_match_looking_up_every_window(spark, window):
         assert (r.n_words, r.n_removed, r.kept_text) == want or not bare(r.row.text) and r.n_words == 0, r.row.doc_id
 
 
+def test_frequent_anchors_give_the_same_ranges(spark):
+    line = words(1, 30)
+    texts = [(i, " ".join([f"{i}a{j}" for j in range(25)] + line + [f"{i}b{j}" for j in range(25)])) for i in range(50)]
+    docs = documents(spark, texts).select("doc_id", "text")
+
+    def removed(segments_per_anchor):
+        spans = repeats.repeated_spans(docs, 20, segments_per_anchor).collect()
+        return {(r.doc_id, i) for r in spans for i in range(r.start, r.stop)}
+
+    assert removed(1) == removed(1_000) == {(i, at) for i in range(1, 50) for at in range(25, 55)}
+
+
 def test_cutting_repeats_keeps_columns_and_untouched_texts(spark):
     docs = documents(spark)
     left = repeats.drop_repeats(docs)
