@@ -170,6 +170,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: i
     """
     every = docs.mapInArrow(_anchored(window), "anchor bigint, content bigint, doc_id bigint, start int, n int")
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
+    common = common.checkpoint()  # a join with a stored table can split a frequent anchor over tasks
     shared = every.join(common, "anchor", "left_semi").checkpoint()
     shards = shared.count() // SEGMENTS_PER_SHARD + 1
     place = F.struct("doc_id", "start")
@@ -179,7 +180,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: i
     whole = shared.join(copied, ["anchor", "content"]).where(place > F.col("first")).select(
         "doc_id", "start", (F.col("start") + F.col("n") + window - 1).alias("stop")
     )
-    contents = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
+    contents = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").checkpoint()
 
     def passages(anchors: DataFrame) -> DataFrame:
         wanted = distinct.join(anchors.select("anchor"), "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
