@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 15
 BYTES_PER_BLOCK = 1 << 20
+SAMPLE_PARTS = 16
 _LETTER_BYTES = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256))
 
 
@@ -138,9 +139,12 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, text: str =
     rows = labelled.select(
         labelled[f"`{doc_id}`"].alias("doc_id"), labelled[f"`{text}`"].alias("text"), labelled[f"`{lang}`"].alias("lang")
     ).where("text is not null and lang is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("lang", "doc_id", F.row_number().over(first).alias("n")).where(F.col("n") <= rows_per_language)
-    sample = rows.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi").orderBy("doc_id").collect()
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    parts = Window.partitionBy("lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(SAMPLE_PARTS))).orderBy(*order)
+    chosen = rows.select("lang", "doc_id")
+    for ranking in (parts, Window.partitionBy("lang").orderBy(*order)):  # the second ranks only what the parts put forward
+        chosen = chosen.withColumn("n", F.row_number().over(ranking)).where(F.col("n") <= rows_per_language).drop("n")
+    sample = rows.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").orderBy("doc_id").collect()
     return train([r.text for r in sample], [r.lang for r in sample])
 
 
