@@ -1,136 +1,61 @@
-"""Feed ingestion as a stateful Structured Streaming query.
+"""Feed ingestion as a Structured Streaming query.
 
 Feed lines arrive as Parquet files of (line_id, file_name, line_no,
 received_at, line).  A redelivered file must add nothing, and a data line can
-only be read with its own file's header, so the query works in two stateful
-steps:
+only be read with its own file's header, which may arrive later:
 
 - ``dropDuplicates(file_name, line_no)`` drops a repeated line however late it
-  arrives; its state is spread over tasks by the hash of the line's key, so a
-  file holding a large share of all lines is spread too;
-- ``applyInPandasWithState`` matches lines with headers, keyed by file name
-  and one of ``FEED_BUCKETS`` buckets of line numbers.  The header line is
-  copied to every bucket of its file.  A group keeps only the header and the
-  data lines that arrived before it; once the header is known, lines pass
-  straight through.
-
-Rows go to the exactly-once Parquet file sink, and the checkpoint folder
-holds the state and progress, so a restart resumes without losing or
-repeating a row.
-
-A second query reads that sink as a stream, cleans the rows by the listing
+  arrives; its state holds keys only, spread over tasks by their hash;
+- each micro-batch stores its header lines, joins its data lines with all headers
+  known so far and parses them like the batch job.  Data lines without a header
+  are set aside and parsed when their header comes.
+
+Every micro-batch writes its own partition of three tables under one folder
+(``headers``, ``waiting`` and ``rows``) and reads only those of earlier ones.  A
+micro-batch repeated after a failure therefore replaces its partitions with the
+same rows, and none is lost or written twice.
+
+A second query reads the parsed rows as a stream, cleans them by the listing
 rules and keeps a running count of cleaned feed listings per district.
 """
 
 from __future__ import annotations
 
-import csv
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dwellstat.config import DEFAULT_CONFIG, RAW_TEXT_COLUMNS, ListingConfig
-from dwellstat.functions.csvtext import BYTE_ORDER_MARK
+from dwellstat.config import DEFAULT_CONFIG, ListingConfig
+from dwellstat.operators.feed import header_positions, max_field_count, parse_feed_lines
 from dwellstat.schemas import INGESTED_FEED, RAW_FEED
 from dwellstat.streaming.listings import clean_stream
 
-STATE_SCHEMA = "header string, pending string"
-# Buckets of line numbers per file: the lines of one large file spread over
-# this many state groups.
-FEED_BUCKETS = 32
-# The state function and its helpers travel to the Python workers by value,
-# so executors need no copy of this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-MAX_ALIAS_ROWS = 100_000
-
-
-def csv_fields(line: str) -> list[str | None]:
-    """Fields of one CSV line: comma separator, double-quote quoting, empty field as None."""
-    if line == "":
-        return []
-    row = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=False), [])
-    return [f if f != "" else None for f in row]
-
-
-def header_names(line: str) -> list[str]:
-    """Header names of line 0; a leading byte-order mark is not part of the first name."""
-    if line.startswith(BYTE_ORDER_MARK):
-        line = line[len(BYTE_ORDER_MARK):]
-    return [f if f is not None else "" for f in csv_fields(line)]
-
-
-def alias_lookup(aliases: DataFrame) -> dict[str, str]:
-    """The header alias table as a dict; it is a small fixed lookup, checked before it is gathered."""
-    rows = aliases.select("raw_header", "column_name").limit(MAX_ALIAS_ROWS + 1).collect()
-    if len(rows) > MAX_ALIAS_ROWS:
-        raise ValueError(f"header_aliases holds more than {MAX_ALIAS_ROWS} rows")
-    return {r["raw_header"]: r["column_name"] for r in rows}
-
-
-def feed_line_parser(aliases: dict[str, str], columns=RAW_TEXT_COLUMNS):
-    """The per-file state function of the ingestion stream."""
-    out_columns = ["file_name", "line_no", *columns]
-
-    def rows_for(file_name: str, header: list[str], lines: list[tuple[int, str]]) -> list[tuple]:
-        positions = {}
-        for i, name in enumerate(header):
-            target = aliases.get(name)
-            if target in columns and target not in positions:
-                positions[target] = i
-        out = []
-        for line_no, line in lines:
-            if line == "":
-                continue
-            fields = csv_fields(line)
-            values = [fields[positions[c]] if c in positions and positions[c] < len(fields) else None
-                      for c in columns]
-            out.append((file_name, int(line_no), *values))
-        return out
-
-    def parse(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        file_name = key[0]
-        if state.exists:
-            header_json, pending_json = state.get
-        else:
-            header_json, pending_json = None, "[]"
-        header = json.loads(header_json) if header_json else None
-        pending = {int(n): line for n, line in json.loads(pending_json)}
-        for pdf in batches:
-            for line_no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
-                line_no = int(line_no)
-                if line_no == 0:
-                    if header is None:
-                        header = header_names(line)
-                else:
-                    pending[line_no] = line
-        ready: list[tuple[int, str]] = []
-        if header is not None and pending:
-            ready = sorted(pending.items())
-            pending = {}
-        state.update((json.dumps(header) if header is not None else None, json.dumps(sorted(pending.items()))))
-        rows = rows_for(file_name, header, ready) if ready else []
-        yield pd.DataFrame(rows, columns=out_columns).astype({"line_no": "int32"})
-
-    return parse
-
-
-def ingest_feed_stream(lines: DataFrame, aliases: dict[str, str], buckets: int = FEED_BUCKETS) -> DataFrame:
-    """Parsed raw listing rows of a stream of feed lines."""
-    distinct = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
-    bucket = F.when(
-        F.col("line_no") == 0, F.sequence(F.lit(0), F.lit(buckets - 1))
-    ).otherwise(F.array(F.pmod(F.xxhash64("line_no"), F.lit(buckets)).cast("int")))
-    spread = distinct.select("file_name", F.explode(bucket).alias("bucket"), "line_no", "line")
-    return spread.groupBy("file_name", "bucket").applyInPandasWithState(
-        feed_line_parser(aliases), INGESTED_FEED, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
-    )
+FEED_LINES = "file_name string, line_no int, line string, batch long"
+
+
+def ingest_lines(lines: DataFrame, batch_id: int, out_path: str, aliases: DataFrame) -> None:
+    """Parses one micro-batch of distinct feed lines, and earlier lines that waited for its headers."""
+    spark = lines.sparkSession
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(FEED_LINES).parquet(f"{out_path}/{name}")
+
+    def store(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{out_path}/{name}/batch={batch_id}")
+
+    lines = lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line").persist()
+    try:
+        store(lines.where("line_no = 0"), "headers")
+        headers = stored("headers").where(F.col("batch") <= batch_id)
+        data = lines.where("line_no > 0 and line != ''")
+        store(data.join(headers, "file_name", "left_anti"), "waiting")
+        new = headers.where(F.col("batch") == batch_id)
+        released = stored("waiting").where(F.col("batch") < batch_id).join(new, "file_name", "left_semi")
+        ready = data.join(headers, "file_name", "left_semi").unionByName(released.drop("batch"))
+        width = max_field_count(headers)
+        store(parse_feed_lines(ready, header_positions(headers, aliases, width), width), "rows")
+    finally:
+        lines.unpersist()
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -145,29 +70,32 @@ def start_feed_ingest(
     spark: SparkSession, landing: str, out_path: str, checkpoint: str, aliases: DataFrame,
     max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Appends parsed feed rows to the raw listings table at ``out_path``."""
-    parsed = ingest_feed_stream(read_feed_stream(spark, landing, max_files_per_trigger), alias_lookup(aliases))
-    writer = parsed.writeStream.format("parquet").outputMode("append").queryName("ingest_feed")
+    """Appends parsed feed rows to the raw listings table under ``out_path``."""
+    lines = read_feed_stream(spark, landing, max_files_per_trigger).select("file_name", "line_no", "line")
+    writer = lines.dropDuplicates(["file_name", "line_no"]).writeStream.queryName("ingest_feed").foreachBatch(
+        lambda batch, batch_id: ingest_lines(batch, batch_id, out_path, aliases)
+    )
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(out_path)
+    return writer.start()
 
 
 def ingested_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The feed rows committed so far."""
-    return spark.read.schema(INGESTED_FEED).parquet(out_path).select(*INGESTED_FEED.fieldNames())
+    """The feed rows ingested so far."""
+    return spark.read.schema(INGESTED_FEED).parquet(f"{out_path}/rows").select(*INGESTED_FEED.fieldNames())
 
 
 def read_ingested_stream(spark: SparkSession, out_path: str) -> DataFrame:
-    """The ingested feed rows as a stream, read through the ingest query's sink log.
+    """The ingested feed rows as a stream.
 
-    Reading the sink folder itself (not a glob) makes the file source follow
-    the sink's commit log, so only committed files are read, each once.
+    A micro-batch repeated after a failure is read again; readers that drop repeated
+    rows, as the cleaning does, are not affected.
     """
-    return spark.readStream.schema(INGESTED_FEED).parquet(out_path)
+    reader = spark.readStream.schema(INGESTED_FEED).option("ignoreMissingFiles", "true")
+    return reader.parquet(f"{out_path}/rows").select(*INGESTED_FEED.fieldNames())
 
 
 def feed_district_counts_stream(ingested: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
