@@ -91,11 +91,6 @@ def parse_listing_columns(df: DataFrame, config: ListingConfig = DEFAULT_CONFIG)
     return parsed.select(*[F.col(f"__parsed_{c}").alias(c) if c in exprs else F.col(c) for c in df.columns])
 
 
-def drop_incomplete(df: DataFrame, required: Sequence[str] = ("price_per_m2", "area")) -> DataFrame:
-    """Drops rows with NULL or NaN in any required column."""
-    return df.dropna(subset=list(required))
-
-
 def validity_condition(
     price: Column, area: Column, config: ListingConfig = DEFAULT_CONFIG
 ) -> Column:

@@ -1,7 +1,7 @@
 """Preparation: median fills, category fills, the unit-price fence and derived columns.
 
-Fitting is separate from applying: ``fit_*`` functions return small driver
-values from one aggregate each, and the ``apply`` side is a projection or a
+Fitting is separate from applying: the fitting job returns small driver
+values from one aggregate, and the ``apply`` side is a projection or a
 filter with those values as literals, so the fitted preparation can be reused
 on other rows (for example newly delivered feed listings).
 """
@@ -13,12 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType
 
 from dwellstat.config import (
-    CATEGORY_COLUMNS, DEFAULT_CONFIG, NUMERIC_COLUMNS, PROCESSED_COLUMNS, ListingConfig,
+    CATEGORY_COLUMNS, DEFAULT_CONFIG, PROCESSED_COLUMNS, ListingConfig,
 )
-from dwellstat.operators.quantiles import approx_quantile_values
 
 
 @dataclass(frozen=True)
@@ -31,15 +30,6 @@ class PriceFences:
     upper: float
 
 
-def fit_medians(
-    df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS,
-    relative_error: float = DEFAULT_CONFIG.median_relative_error,
-) -> dict[str, float | None]:
-    """Approximate median of each column, all from one aggregate; None for an all-NULL column."""
-    values = approx_quantile_values(df, cols, [0.5], relative_error)
-    return {c: values[c][0] for c in cols}
-
-
 def impute_medians(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
     """Fills NULLs of each column with its fitted value; integer columns keep their type."""
     types = dict(df.dtypes)
@@ -59,18 +49,6 @@ def impute_categories(
     return df.fillna(value, subset=[c for c in cols if c in df.columns])
 
 
-def fit_price_fences(
-    df: DataFrame, col: str = "price_per_m2", k: float = DEFAULT_CONFIG.fence_k,
-    relative_error: float = DEFAULT_CONFIG.fence_relative_error,
-) -> PriceFences | None:
-    """Tukey fences from approximate quartiles; None when the column has no values."""
-    q1, q3 = approx_quantile_values(df, [col], [0.25, 0.75], relative_error)[col]
-    if q1 is None or q3 is None:
-        return None
-    iqr = q3 - q1
-    return PriceFences(q1=q1, q3=q3, lower=q1 - k * iqr, upper=q3 + k * iqr)
-
-
 def remove_iqr_outliers(df: DataFrame, fences: PriceFences | None, col: str = "price_per_m2") -> DataFrame:
     """Keeps rows inside the fences; with no fences (empty input) nothing is kept."""
     if fences is None:
@@ -107,18 +85,6 @@ class FittedPreparation:
     fences: PriceFences | None
 
 
-def fit_preparation(cleaned: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> FittedPreparation:
-    """Fits the six fill values and the price fences.
-
-    The fences are fitted on the filled rows; filling cannot change price,
-    whose NULLs the cleaning already removed, so both come from the cleaned table.
-    """
-    fills = fit_medians(cleaned, NUMERIC_COLUMNS, config.median_relative_error)
-    filled = impute_medians(cleaned, fills)
-    fences = fit_price_fences(filled, "price_per_m2", config.fence_k, config.fence_relative_error)
-    return FittedPreparation(fills=fills, fences=fences)
-
-
 def apply_fills(df: DataFrame, fitted: FittedPreparation, config: ListingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Median and category fills, then the derived columns; no fence."""
     filled = impute_categories(impute_medians(df, fitted.fills), CATEGORY_COLUMNS, config.unknown_category)

@@ -51,19 +51,6 @@ def approx_quantiles(
     ).select(F.col("prob"), F.col("value").cast("double").alias("value"))
 
 
-def approx_quantile_values(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], relative_error: float
-) -> dict[str, list[float | None]]:
-    """Approximate quantiles of several columns from one aggregate, as driver values."""
-    acc = accuracy_for(relative_error)
-    row = df.agg(*[F.percentile_approx(clean_value(c), list(probs), acc).alias(c) for c in cols]).first()
-    out = {}
-    for c in cols:
-        vals = row[c]
-        out[c] = [None if v is None else float(v) for v in vals] if vals is not None else [None] * len(probs)
-    return out
-
-
 def grouped_approx_quantiles(
     df: DataFrame, by: Sequence[str], col: str, probs: Sequence[float], relative_error: float
 ) -> DataFrame:

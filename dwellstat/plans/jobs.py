@@ -93,7 +93,6 @@ class TrainResult:
     results: list  # (model, position, rmse, r2, mae) in candidate order
     best_position: int
     split_path: str
-    rows_split_path: str = ""
     exports: dict = field(default_factory=dict)
 
     @property
@@ -205,61 +204,91 @@ def prepare(
     return PrepareResult(path=out_path, fitted=fitted, rows_before=cleaned.count(), rows_after=rows_after)
 
 
-def split_and_assemble(
-    processed: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG,
-) -> tuple[StringIndexerModel, str, str]:
-    """Splits, fits the category indexes on train rows, assembles the vectors and writes them.
+@dataclass
+class SplitResult:
+    """The stored split rows, their stored feature vectors and the fitted category indexes."""
+
+    rows_path: str
+    assembled_path: str
+    indexer: StringIndexerModel
+
+
+def split(processed: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> SplitResult:
+    """Marks every row with a total price as training or held-out, then assembles the vectors.
 
     The written table fixes the split: every model and report reads the same
     rows however often a stage is recomputed.
     """
-    spark = processed.sparkSession
     rows = analysis_extract(processed, processed.columns)
-    split = train_test_split(rows, config.split_weights, config.seed)
-    split_path = f"{out_path}/split"
-    write_snapshot(split, split_path)
-    split = spark.read.parquet(split_path)
-    indexer = fit_category_indexer(split.where(F.col("split") == "train"), INDEXED_COLUMNS, config.max_bins)
+    return assemble(train_test_split(rows, config.split_weights, config.seed), out_path, config)
+
+
+def assemble(marked: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> SplitResult:
+    """Stores rows marked 'train' or 'test' and their feature vectors; indexes come from training rows."""
+    spark = marked.sparkSession
+    rows_path, assembled_path = f"{out_path}/split", f"{out_path}/assembled"
+    write_snapshot(marked, rows_path)
+    rows = spark.read.parquet(rows_path)
+    indexer = fit_category_indexer(rows.where(F.col("split") == "train"), INDEXED_COLUMNS, config.max_bins)
     keep = ["split", *[c for c in EXTRACT_COLUMNS if c != "prediction"]]
-    assembled = assemble_features(split, indexer, keep=keep)
-    assembled_path = f"{out_path}/assembled"
-    write_snapshot(assembled, assembled_path)
-    return indexer, assembled_path, split_path
+    write_snapshot(assemble_features(rows, indexer, keep=keep), assembled_path)
+    return SplitResult(rows_path=rows_path, assembled_path=assembled_path, indexer=indexer)
 
 
-def train(
-    processed: DataFrame, out_dir: str, config: ListingConfig = DEFAULT_CONFIG,
-    export: bool = True,
-) -> TrainResult:
-    """Fits the three candidates on one split, compares them on the held-out rows.
+def fit_and_compare(assembled: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> tuple[list, list]:
+    """The three fitted candidates and their held-out results (model, position, rmse, r2, mae).
 
-    All three models read one persisted copy of the assembled training rows;
-    the held-out rows are scored by all three in one pass and the metrics come
-    from one grouped aggregate.  With ``export``, the model results, the best
-    model's predictions, the forest's importances and the analysis extract are
-    written as CSV under ``out_dir``.
+    All three read one persisted copy of the training rows; the held-out rows are
+    scored by all three in one pass and the metrics come from one grouped aggregate.
     """
-    spark = processed.sparkSession
-    indexer, assembled_path, rows_split_path = split_and_assemble(processed, out_dir, config)
-    assembled = spark.read.parquet(assembled_path)
     train_rows = assembled.where(F.col("split") == "train").repartition(config.training_partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = [est.fit(train_rows) for _, est in candidate_models(config)]
     finally:
         train_rows.unpersist()
-    test = assembled.where(F.col("split") == "test")
-    scored = score_all(models, test)
-    results_df = compare_models(scored)
-    results = [tuple(r) for r in results_df.orderBy("position").collect()]
+    scored = score_all(models, assembled.where(F.col("split") == "test"))
+    return models, [tuple(r) for r in compare_models(scored).orderBy("position").collect()]
+
+
+def train(
+    parts: SplitResult, processed: DataFrame, out_dir: str, config: ListingConfig = DEFAULT_CONFIG,
+    export: bool = True,
+) -> TrainResult:
+    """Fits the three candidates on one split of ``processed`` and compares them on the held-out rows.
+
+    With ``export``, the model results, the best model's predictions, the forest's
+    importances and the analysis extract are written as CSV under ``out_dir``.
+    """
+    spark = processed.sparkSession
+    models, results = fit_and_compare(spark.read.parquet(parts.assembled_path), config)
     best = select_best_model(spark.createDataFrame(results, "model string, position int, rmse double, r2 double, mae double"))
-    best_position = best.first()["position"]
-    out = TrainResult(indexer=indexer, models=models, results=results, best_position=best_position,
-                      split_path=assembled_path, rows_split_path=rows_split_path)
+    out = TrainResult(indexer=parts.indexer, models=models, results=results, best_position=best.first()["position"],
+                      split_path=parts.assembled_path)
     if export:
         out.exports = export_reports(spark, out, processed, out_dir)
     return out
 
 
+def compare_fitted_on_train(cleaned: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> list:
+    """Held-out results when fill values and price fences, too, are learned from training rows only.
+
+    The usual order prepares all rows and splits afterwards, so held-out rows take
+    part in the medians and fences.  Here the split comes first, and the held-out
+    rows are filled and fenced with the values of the training rows.
+    """
+    marked_path = f"{out_path}/cleaned_split"
+    write_snapshot(train_test_split(cleaned, config.split_weights, config.seed), marked_path)
+    marked = cleaned.sparkSession.read.parquet(marked_path)
+    fitted = fit_preparation_one_pass(marked.where(F.col("split") == "train"), config)
+    prepared = [
+        apply_preparation(marked.where(F.col("split") == part), fitted, config).withColumn("split", F.lit(part))
+        for part in ("train", "test")
+    ]
+    rows = prepared[0].unionByName(prepared[1])
+    parts = assemble(analysis_extract(rows, rows.columns), out_path, config)
+    return fit_and_compare(cleaned.sparkSession.read.parquet(parts.assembled_path), config)[1]
+
+
 def score_all(models: list, rows: DataFrame) -> DataFrame:
     """``rows`` with ``prediction_<i>`` for each model, all in one projection chain."""
     scored = rows
@@ -283,8 +312,11 @@ def test_rows(spark: SparkSession, trained: TrainResult) -> DataFrame:
 
 def results_frame(spark: SparkSession, trained: TrainResult) -> DataFrame:
     """Model comparison rows (model, rmse, r2, mae) in candidate order."""
-    rows = [(m, rmse, r2, mae) for m, _, rmse, r2, mae in trained.results]
-    return spark.createDataFrame(rows, MODEL_RESULTS)
+    return comparison_frame(spark, trained.results)
+
+
+def comparison_frame(spark: SparkSession, results: list) -> DataFrame:
+    return spark.createDataFrame([(m, rmse, r2, mae) for m, _, rmse, r2, mae in results], MODEL_RESULTS)
 
 
 def importances_frame(spark: SparkSession, trained: TrainResult) -> DataFrame:

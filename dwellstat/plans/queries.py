@@ -62,6 +62,7 @@ class ListingRun:
     folder: str
     cleaned: jobs.CleanResult | None = None
     prepared: jobs.PrepareResult | None = None
+    parts: jobs.SplitResult | None = None
     trained: jobs.TrainResult | None = None
 
 
@@ -79,7 +80,7 @@ def _input_signature(spark: SparkSession, path: str) -> str:
 
 def listing_run(spark: SparkSession, sf_dir: str, stage: str = "train",
                 config: ListingConfig = DEFAULT_CONFIG) -> ListingRun:
-    """The stage outputs for ``sf_dir`` up to ``stage`` ('clean', 'prepare' or 'train'), computed once."""
+    """The stage outputs for ``sf_dir`` up to ``stage`` ('clean', 'prepare', 'split' or 'train'), computed once."""
     key = (spark.sparkContext.applicationId, _input_signature(spark, table_path(sf_dir, "listings")), config)
     with _LOCK:
         run = _RUNS.get(key)
@@ -88,10 +89,12 @@ def listing_run(spark: SparkSession, sf_dir: str, stage: str = "train",
             _RUNS[key] = run
         if run.cleaned is None:
             run.cleaned = jobs.clean(raw_listings(spark, sf_dir), f"{run.folder}/cleaned", config)
-        if stage in ("prepare", "train") and run.prepared is None:
+        if stage in ("prepare", "split", "train") and run.prepared is None:
             run.prepared = jobs.prepare(run.cleaned.table(spark), f"{run.folder}/processed", config)
+        if stage in ("split", "train") and run.parts is None:
+            run.parts = jobs.split(run.prepared.table(spark), f"{run.folder}/model", config)
         if stage == "train" and run.trained is None:
-            run.trained = jobs.train(run.prepared.table(spark), f"{run.folder}/model", config)
+            run.trained = jobs.train(run.parts, run.prepared.table(spark), f"{run.folder}/model", config)
         return run
 
 
@@ -400,20 +403,32 @@ def select_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.results_frame(spark, t).where(F.col("model") == MODEL_NAMES[t.best_position])
 
 
+def fit_on_train_only_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The model comparison with medians and fences learned from training rows only.
+
+    Set beside ``train_compare_price_models`` it shows how optimistic the usual order is.
+    """
+    results = jobs.compare_fitted_on_train(cleaned_table(spark, sf_dir), new_run_dir(spark, "train-only"))
+    return jobs.comparison_frame(spark, results)
+
+
+def split_parts(spark: SparkSession, sf_dir: str) -> jobs.SplitResult:
+    return listing_run(spark, sf_dir, "split").parts
+
+
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed rows with their stored 'train' or 'test' mark."""
-    return spark.read.parquet(trained(spark, sf_dir).rows_split_path)
+    return spark.read.parquet(split_parts(spark, sf_dir).rows_path)
 
 
 def index_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = trained(spark, sf_dir)
-    train_rows = spark.read.parquet(t.rows_split_path).where(F.col("split") == "train")
-    return index_table(t.indexer, train_rows)
+    parts = split_parts(spark, sf_dir)
+    return index_table(parts.indexer, spark.read.parquet(parts.rows_path).where(F.col("split") == "train"))
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = trained(spark, sf_dir)
-    return features_as_array(spark.read.parquet(t.split_path).select("split", "features", "label"))
+    """The stored feature vectors and labels of both parts of the split."""
+    return features_as_array(spark.read.parquet(split_parts(spark, sf_dir).assembled_path).select("split", "features", "label"))
 
 
 def linear_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampType,
 )
 
@@ -65,8 +65,3 @@ INGESTED_FEED = StructType(
     [StructField("file_name", StringType()), StructField("line_no", IntegerType())]
     + [StructField(c, StringType()) for c in RAW_TEXT_COLUMNS]
 )
-
-FEATURE_VECTORS = StructType([
-    StructField("split", StringType()), StructField("features", ArrayType(DoubleType())),
-    StructField("label", DoubleType()),
-])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dwellstat.config import RAW_HEADERS
 from dwellstat.operators.features import apply_preparation
 from dwellstat.operators.models import regression_metrics
+from dwellstat.operators import reports
 from dwellstat.plans import jobs, queries
 from dwellstat.schemas import CLEANED_LISTINGS, PROCESSED_LISTINGS, RAW_LISTINGS
 from dwellstat.sources.files import export_csv, read_partitioned, read_typed_csv, write_partitioned
@@ -91,3 +92,33 @@ def test_metrics_by_value(spark):
     row = regression_metrics(scored).first()
     assert row.n == 3 and row.mae == 1.0
     assert row.rmse == pytest.approx((5 / 3) ** 0.5) and row.r2 == pytest.approx(1 - (5 / 3) / (8 / 3))
+
+
+def varied_rows(n):
+    """Made-up listings whose price follows area and district."""
+    return [
+        raw_row(i, address=f"Số {i}", district=f"Quận {i % 3}", area=f"{30 + i % 40} m²", floors=None if i % 5 == 0 else str(1 + i % 4),
+                price_per_m2=f"{60 + 10 * (i % 3) + i % 40} triệu/m²")
+        for i in range(n)
+    ]
+
+
+def test_split_needs_no_model_and_models_explain_held_out_rows(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame(varied_rows(400), RAW_LISTINGS).write.parquet(f"{folder}/listings.parquet")
+    parts = {r["split"]: r["count"] for r in queries.train_test_split(spark, folder).groupBy("split").count().collect()}
+    assert queries.listing_run(spark, folder, "split").trained is None
+    assert sum(parts.values()) == queries.prepare_listing_features(spark, folder).count() and min(parts.values()) > 0
+    usual = {r.model: r for r in queries.train_compare_price_models(spark, folder).collect()}
+    strict = {r.model: r for r in queries.fit_on_train_only_comparison(spark, folder).collect()}
+    assert len(usual) == 3 and set(strict) == set(usual)
+    assert min(r.r2 for r in [*usual.values(), *strict.values()]) > 0
+
+
+def test_reports_by_value(spark):
+    rows = [("Q1", 10.0, 1.0), ("Q1", 20.0, 2.0), ("Q2", 90.0, 3.0), (None, 5.0, 4.0)]
+    frame = spark.createDataFrame(rows, "district string, price_per_m2 double, total_price_million double")
+    assert [tuple(r) for r in reports.district_price_summary(frame).collect()] == [("Q1", 2, 15.0), (None, 1, 5.0), ("Q2", 1, 90.0)]
+    labels = spark.createDataFrame([("area", "Diện tích")], "feature string, label string")
+    named = reports.attach_labels(spark.createDataFrame([("area", 0.7), ("ward_idx", 0.3)], "feature string, importance double"), labels, "feature")
+    assert {r.feature: r.label for r in named.collect()}["area"] == "Diện tích"
