@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,17 +156,17 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
         model, found = shared.value, []
-        for t in texts:
+        for t in (value.as_py() for value in texts):  # one text at a time, not the whole batch, becomes a Python string
             if not model.languages or not has_letter(t):
                 found.append((UNDETERMINED, 0.0))
                 continue
             sure = _softmax(class_scores(model, t) / model.temperature)
             best = int(sure.argmax())
             found.append((model.languages[best], float(sure[best])))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+        return pa.array([dict(zip(("lang_pred", "score"), f)) for f in found], pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
     return docs.select(row, predict(docs[f"`{text}`"]).alias("found")).select(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,10 @@ def fingerprint_of(text: str | None, words_per_shingle: int = 3, seed: int = 42)
 def fingerprints(text: Column, words_per_shingle: int = 3, seed: int = 42) -> Column:
     """SimHash of a text column, as the signed long of the same 64 bits."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        values = np.fromiter((fingerprint_of(t, words_per_shingle, seed) for t in texts), dtype=np.uint64, count=len(texts))
-        return pd.Series(values.view(np.int64))
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        values = (fingerprint_of(t.as_py(), words_per_shingle, seed) for t in texts)
+        return pa.array(np.fromiter(values, dtype=np.uint64, count=len(texts)).view(np.int64))
 
     return of(text)
 
