@@ -99,15 +99,15 @@ def segments(words: list[bytes], window: int = WINDOW, anchor_words: int = ANCHO
 def _anchored(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, found = batch["doc_id"].to_numpy(zero_copy_only=False), []
+            found = []
             for text in batch["text"]:
                 found.append(segments(words_of(text.as_py()), window))
             anchor, content, start, count = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays([
                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                pa.array(np.repeat(names, [len(f[0]) for f in found]), pa.int64()),
+                *(pa.array(np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]), pa.int64()) for c in ("doc_id", "version")),
                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
-            ], ["anchor", "content", "doc_id", "start", "n"])
+            ], ["anchor", "content", "doc_id", "version", "start", "n"])
 
     return rows
 
@@ -116,13 +116,13 @@ def _cut(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for name, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"].to_pylist()):
+            for *name, text, wanted in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"], batch["wanted"].to_pylist()):
                 words = words_of(text.as_py())
-                out += [(s["anchor"], name, s["start"], b" ".join(words[s["start"] : s["start"] + s["n"] + window - 1]).decode()) for s in wanted]
-            columns = zip(*out) if out else ([], [], [], [])
+                out += [(s["anchor"], *name, s["start"], b" ".join(words[s["start"] : s["start"] + s["n"] + window - 1]).decode()) for s in wanted]
+            columns = zip(*out) if out else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.string()))],
-                ["anchor", "doc_id", "start", "passage"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()))],
+                ["anchor", "doc_id", "version", "start", "passage"],
             )
 
     return rows
@@ -130,8 +130,13 @@ def _cut(window: int):
 
 def _searched(window: int):
     def spans(shard: pa.Table) -> pa.Table:
-        """Indexes all passages of a shard in corpus order and finds their repeated windows."""
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        """Indexes all passages of a shard in corpus order and finds their repeated windows.
+
+        A document that is stored in several rows sends its passages several times; one of each is indexed.
+        """
+        shard = shard.sort_by([("doc_id", "ascending"), ("version", "ascending"), ("start", "ascending")])
+        places = np.column_stack([shard[c].to_numpy() for c in ("doc_id", "version", "start")])
+        shard = shard.filter(pa.array(np.append(True, (places[1:] != places[:-1]).any(axis=1))))
         numbers: dict[bytes, int] = {}
         passages = [[numbers.setdefault(w, len(numbers) + 1) for w in p.as_py().encode().split()] + [0] for p in shard["passage"]]
         lengths = np.array([len(p) for p in passages])
@@ -142,7 +147,7 @@ def _searched(window: int):
         found = FMIndex(symbols, window).with_earlier_copy(begins[owner] + offset, window)
         passage = np.searchsorted(begins, found, side="right") - 1
         start = shard["start"].to_numpy()[passage] + found - begins[passage]
-        return pa.table({"doc_id": pa.array(shard["doc_id"].to_numpy()[passage], pa.int64()), "start": pa.array(start, pa.int32()),
+        return pa.table({**{c: pa.array(shard[c].to_numpy()[passage], pa.int64()) for c in ("doc_id", "version")}, "start": pa.array(start, pa.int32()),
                          "stop": pa.array(start + window, pa.int32())})
 
     return spans
@@ -152,45 +157,51 @@ def _grouped_windows(passages: DataFrame, window: int) -> DataFrame:
     """Repeated windows among ``passages``, each window compared by its words' hash under its anchor."""
     words = F.split("passage", " ")
     digests = F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.xxhash64(F.slice(words, i + 1, window)))
-    every = passages.select("anchor", "doc_id", "start", F.posexplode(digests).alias("at", "digest")).select(
-        "anchor", "digest", F.struct("doc_id", (F.col("start") + F.col("at")).alias("start")).alias("place")
+    every = passages.select("anchor", "doc_id", "version", "start", F.posexplode(digests).alias("at", "digest")).select(
+        "anchor", "digest", F.struct("doc_id", "version", (F.col("start") + F.col("at")).alias("start")).alias("place")
     )
     firsts = every.groupBy("anchor", "digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     return every.join(firsts, ["anchor", "digest"]).where("place > first").select(
-        "place.doc_id", "place.start", (F.col("place.start") + window).alias("stop")
+        "place.doc_id", "place.version", "place.start", (F.col("place.start") + window).alias("stop")
     )
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop``: word ranges of ``docs`` that occurred earlier.
+    """``doc_id``, ``version``, ``start`` and ``stop``: word ranges of ``docs`` that occurred earlier.
 
-    ``docs`` has ``doc_id``, never NULL, and ``text``.  Ranges may overlap.  Anchors with more
+    ``docs`` has ``doc_id``, never NULL, and ``text``.  Rows with equal ids and texts are one
+    document; ``version``, a hash of the text, tells different texts under one id apart.  Ranges may overlap.  Anchors with more
     distinct segments than ``segments_per_anchor`` are searched by grouping their windows, the
     others in FM-indexes; the ranges are the same.
     """
-    every = docs.mapInArrow(_anchored(window), "anchor bigint, content bigint, doc_id bigint, start int, n int")
+    every = docs.withColumn("version", F.xxhash64("text")).mapInArrow(
+        _anchored(window), "anchor bigint, content bigint, doc_id bigint, version bigint, start int, n int"
+    )
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     common = common.checkpoint()  # a join with a stored table can split a frequent anchor over tasks
     shared = every.join(common, "anchor", "left_semi").checkpoint()
     shards = shared.count() // SEGMENTS_PER_SHARD + 1
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "version", "start")
     distinct = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max("n").alias("n"), F.count(F.lit(1)).alias("times"))
     distinct = distinct.checkpoint()
     copied = distinct.where("times > 1").select("anchor", "content", "first")
     whole = shared.join(copied, ["anchor", "content"]).where(place > F.col("first")).select(
-        "doc_id", "start", (F.col("start") + F.col("n") + window - 1).alias("stop")
+        "doc_id", "version", "start", (F.col("start") + F.col("n") + window - 1).alias("stop")
     )
     contents = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").checkpoint()
 
     def passages(anchors: DataFrame) -> DataFrame:
-        wanted = distinct.join(anchors.select("anchor"), "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        wanted = distinct.join(anchors.select("anchor"), "anchor", "left_semi").groupBy(
+            F.col("first.doc_id").alias("wanted_doc"), F.col("first.version").alias("version")
+        ).agg(
             F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "n")).alias("wanted")
         )
-        return docs.join(wanted, "doc_id").mapInArrow(_cut(window), "anchor bigint, doc_id bigint, start int, passage string")
+        matched = docs.join(wanted, (docs["doc_id"] == wanted["wanted_doc"]) & (F.xxhash64(docs["text"]) == wanted["version"]))
+        return matched.mapInArrow(_cut(window), "anchor bigint, doc_id bigint, version bigint, start int, passage string")
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     indexed = passages(contents.where(F.col("contents") <= segments_per_anchor)).groupBy(shard).applyInArrow(
-        _searched(window), "doc_id bigint, start int, stop int"
+        _searched(window), "doc_id bigint, version bigint, start int, stop int"
     )
     frequent = _grouped_windows(passages(contents.where(F.col("contents") > segments_per_anchor)), window)
     return whole.unionByName(indexed).unionByName(frequent)
@@ -217,16 +228,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", do
     """Every row of ``docs`` as a struct ``row``, with ``kept_text``, ``n_words`` and ``n_removed``.
 
     The kept words are joined by single blanks; a NULL text has none.  Rows without an id are
-    kept whole.  An id names one document: rows that share an id lose the same word ranges.
+    kept whole.  Rows with equal ids and texts are one document and lose the same word ranges.
     """
     # Both joins with the texts shuffle the same rows by the same key, so Spark writes that shuffle once.
     named = docs.where(docs[f"`{doc_id}`"].isNotNull())
     narrow = named.select(named[f"`{doc_id}`"].cast("long").alias("doc_id"), named[f"`{text}`"].alias("text"))
-    spans = repeated_spans(narrow, window).groupBy(F.col("doc_id").alias("span_doc")).agg(
+    spans = repeated_spans(narrow, window).groupBy(F.col("doc_id").alias("span_doc"), "version").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans")
     )
     row = lambda rows: F.struct(*[rows[f"`{c}`"] for c in docs.columns]).alias("row")
-    matched = named.join(spans, named[f"`{doc_id}`"] == spans["span_doc"], "left").select(row(named), spans["spans"])
+    same = (named[f"`{doc_id}`"] == spans["span_doc"]) & (F.xxhash64(named[f"`{text}`"]) == spans["version"])
+    matched = named.join(spans, same, "left").select(row(named), spans["spans"])
     nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
     joined = matched.unionByName(nameless)
     outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint")

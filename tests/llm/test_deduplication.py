@@ -150,6 +150,21 @@ def test_frequent_anchors_give_the_same_ranges(spark):
     assert removed(1) == removed(1_000) == {(i, at) for i in range(1, 50) for at in range(25, 55)}
 
 
+def test_a_repeated_row_keeps_what_another_document_quotes(spark):
+    own, quote = [f"own{i}" for i in range(60)], [f"new{i}" for i in range(30)]
+    rows = [(1, " ".join(own)), (1, " ".join(own)), (2, " ".join(quote + own[15:45] + quote[::-1]))]
+    docs = documents(spark, rows).select("doc_id", "text")
+    found = sorted((r.row.doc_id, r.kept_text) for r in repeats.remove_repeats(docs).collect())
+    assert found == [(1, rows[0][1]), (1, rows[0][1]), (2, " ".join(quote + quote[::-1]))]
+
+
+def test_texts_under_one_id_lose_their_own_ranges(spark):
+    line, long = words(1, 30), [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(line)), (2, " ".join(long + line)), (2, " ".join(f"s{i}" for i in range(25))), (2, "short")]
+    found = {r.row.text: r.kept_text for r in repeats.remove_repeats(documents(spark, rows).select("doc_id", "text")).collect()}
+    assert found == {text: text for _, text in rows} | {rows[1][1]: " ".join(long)}
+
+
 def test_cutting_repeats_keeps_columns_and_untouched_texts(spark):
     docs = documents(spark)
     left = repeats.drop_repeats(docs)
