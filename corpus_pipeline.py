@@ -14,8 +14,14 @@ from dwellstat.sources.storage import new_run_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language the model rejects: without letters, or too uncertain."""
-    judged = language.identify(docs, language.fit_languages(docs))
+    """Drops documents whose language the model rejects: without letters, or too uncertain.
+
+    Without any labelled document there is nothing to learn from, and all that have a letter stay.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.identify(docs, model)
     return judged.where("not rejected").select("row.*")
 
 

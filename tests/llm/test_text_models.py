@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dwellstat.llm import language, packing, pieces, token_store
 from dwellstat.llm.tokenizing import ChunkEncoder
 from dwellstat.llm.wavelet import WaveletMatrix
@@ -133,3 +134,8 @@ def test_without_labels_every_language_is_undetermined(spark):
     docs = documents(spark)
     model = language.fit_languages(docs.where("lang is null"))
     assert {r.lang_pred for r in language.identify(docs, model).collect()} == {"und"}
+
+
+def test_unlabelled_documents_with_a_letter_stay_in_the_pipeline(spark):
+    docs = spark.createDataFrame([(1, "один", None), (2, "12 !", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()] == [1]
