@@ -1,21 +1,23 @@
 """Allow and block verdicts for URLs, by rules and by trust spread over host links.
 
 A URL that a rule fits gets the longest rule's verdict.  For the rest, hosts inherit a
-verdict from the company they keep: trust flows along links from hosts whose pages are
-mostly allowed (personalised PageRank), distrust flows against the links from hosts
-whose pages are mostly blocked, since linking to a bad host is what gives a page away.
-A host is blocked when more distrust than trust reaches it.
+verdict from the company they keep: trust flows along links from hosts with allowed pages
+(personalised PageRank), distrust flows against the links from hosts with blocked pages,
+since linking to a bad host is what gives a page away.  Each host starts with trust and
+distrust in proportion to its allowed and blocked pages.  A host is blocked when more
+distrust than trust reaches it.  What it started with itself counts only if most of its
+pages have that verdict: a rule for one path does not decide the others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-ROUNDS = 20
 ROUNDS_PER_CHECKPOINT = 4
 SMALLEST_CHANGE = 1e-6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,28 +65,26 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``kind``, ``host`` and ``rank`` of the trust and distrust that reach each host.
 
-    ``seeds`` has ``kind`` ('trust' or 'distrust') and ``host``.  Each kind starts with a total
-    of one.  Trust leaves a host in proportion to its links, distrust arrives against them.
+    ``seeds`` has ``kind`` ('trust' or 'distrust'), ``host`` and ``weight``, which add up to one
+    for each kind.  Rounds go on until ranks hardly change; each leaves less to spread.  Trust leaves a host in proportion to its links, distrust arrives against them.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
     steps = forward.unionByName(backward)
     degrees = steps.groupBy("kind", "host").agg(F.sum("n").alias("degree"))
     steps = steps.join(degrees, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("degree")).alias("share")).checkpoint()
-    size = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("size"))
-    start = seeds.join(size, "kind").select("kind", "host", (1 / F.col("size")).alias("rank")).checkpoint()
+    start = seeds.select("kind", "host", F.col("weight").alias("rank")).checkpoint()
     base = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
     ranks = last = start
-    for step in range(1, ROUNDS + 1):
+    for step in count(1):
         moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
         ranks = base.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % ROUNDS_PER_CHECKPOINT == 0:
             ranks = ranks.checkpoint()
             both = ranks.unionByName(last.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("d"))
             if (both.agg(F.sum(F.abs("d"))).first()[0] or 0) < SMALLEST_CHANGE:
-                break
+                return ranks
             last = ranks
-    return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
@@ -96,18 +96,21 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumn("found", _matching_rule(rules, F.col("host"), F.col("path")))
     counts = judged.groupBy("host").agg(
-        F.avg((F.coalesce("found.verdict", F.lit("")) == "allow").cast("int")).alias("allowed"),
-        F.avg((F.coalesce("found.verdict", F.lit("")) == "block").cast("int")).alias("blocked"),
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("found.verdict") == "allow").alias("trust"), F.count_if(F.col("found.verdict") == "block").alias("distrust")
     )
-    kind = F.when(F.col("allowed") > 0.5, "trust").when(F.col("blocked") > 0.5, "distrust")
-    ranks = spread(host_links(pages), counts.select(kind.alias("kind"), "host").where("kind is not null"))
+    seeds = counts.unpivot(["host", "pages"], ["trust", "distrust"], "kind", "n").where("n > 0")
+    totals = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
+    seeds = seeds.join(totals, "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("weight"), (F.col("n") * 2 > F.col("pages")).alias("most")).checkpoint()
+    own = F.when(~F.col("most"), F.col("weight") * (1 - DAMPING)).otherwise(0.0)
+    ranks = spread(host_links(pages), seeds).join(seeds, ["kind", "host"], "left").withColumn("received", F.col("rank") - own)
+    of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, F.col(value)).otherwise(0.0))
     hosts = ranks.groupBy("host").agg(
-        F.sum(F.when(F.col("kind") == "trust", F.col("rank")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0.0)).alias("distrust"),
+        of("trust", "rank").alias("trust"), of("distrust", "rank").alias("distrust"),
+        (of("distrust", "received") > of("trust", "received")).alias("bad"),
     )
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     return judged.join(hosts, "host", "left").select(
         "page_id", "host", "path", "found.rule",
-        F.coalesce("found.verdict", F.when(distrust > trust, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("found.verdict", F.when(F.col("bad"), "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),
     )
