@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellstat.llm import boilerplate, content_sort, host_trust, language, packing, pieces, repeats, simhash, token_store, topk
+from dwellstat.llm import (
+    boilerplate, capfilters, content_sort, host_trust, language, merkle, packing, periodic, pieces, repeats, simhash, token_store, topk,
+)
 from dwellstat.sources.storage import new_run_dir
 
 URL_RULES = [
@@ -110,3 +112,35 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table.select(F.col("vec_id").alias("id"), scaled.alias("vector")).where("id is not null")
     found = topk.top_k(vectors.where("id % 50 = 0"), vectors, k=5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its most repetitive one, and digests of all runs and of the collapsed text.
+
+    The most repetitive run has the greatest length per period; ties go to the earlier start, then the shorter period.
+    """
+    found = periodic.collapse_runs(docs)
+    # Fractions are compared by cross-multiplication, so equal exponents tie exactly.
+    more = lambda a, b: a.length * b.period > b.length * a.period
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    judged = found.withColumn("best", best)
+    return judged.select(
+        "row.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def checked_manifest(docs: DataFrame, found: dict[str, str]) -> DataFrame:
+    """The seal of every document, and whether the values in the columns ``found`` still lead to the root."""
+    return merkle.manifest(docs, found).select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of the same label at a cosine of 0.93 or more, as link counts and components."""
+    found = capfilters.near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+    return found.select("row.vec_id", "n_links", "component_id", "kept")
