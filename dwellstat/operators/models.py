@@ -32,19 +32,17 @@ def fit_category_indexer(
     """Indexes labels by training frequency (0 = most frequent, ties by label).
 
     Unseen and NULL labels are scored as the label count.  Fails with a clear
-    error when a column has more labels than trees with ``max_bins`` bins allow.
+    error when a column has more labels than trees with ``max_bins`` bins allow:
+    they are counted up to that limit before any of them is gathered.
     """
+    for c in cols:
+        if train.select(c).where(F.col(c).isNotNull()).distinct().limit(max_bins).count() == max_bins:
+            raise CategoryCardinalityError(f"column {c!r} has {max_bins} labels or more; trees with maxBins={max_bins} take at most {max_bins - 1}")
     indexer = StringIndexer(
         inputCols=list(cols), outputCols=[f"{c}_idx" for c in cols],
         handleInvalid="keep", stringOrderType="frequencyDesc",
     )
-    model = indexer.fit(train)
-    for c, labels in zip(cols, model.labelsArray):
-        if len(labels) + 1 > max_bins:
-            raise CategoryCardinalityError(
-                f"column {c!r} has {len(labels)} labels; trees with maxBins={max_bins} take at most {max_bins - 1}"
-            )
-    return model
+    return indexer.fit(train)
 
 
 def index_table(model: StringIndexerModel, train: DataFrame, cols: Sequence[str] = INDEXED_COLUMNS) -> DataFrame:
@@ -77,6 +75,17 @@ def assemble_features(
     return assembled.select(*keep, "features", F.col(label).alias("label"))
 
 
+def placed_by_content(rows: DataFrame, partitions: int) -> DataFrame:
+    """Assembled rows, each placed and sorted by its features and label.
+
+    The trees' random draws go by partition and place, so equal rows then give equal trees,
+    however the table was stored.
+    """
+    content = (vector_to_array("features"), F.col("label"))
+    placed = rows.withColumn("_place", F.xxhash64(*content)).repartition(partitions, "_place")
+    return placed.sortWithinPartitions("_place", *content).drop("_place")
+
+
 def features_as_array(df: DataFrame) -> DataFrame:
     """Replaces the vector column by an array of doubles."""
     return df.withColumn("features", vector_to_array("features"))

@@ -1,14 +1,12 @@
-"""Quantiles: mergeable sketches for approximate ones, bracket refinement for exact ones.
+"""Quantiles: mergeable sketches for approximate ones, counted ranges for exact ones.
 
 Approximate quantiles use ``percentile_approx`` (a Greenwald-Khanna sketch that
 combines map-side), so a group of any size costs one small buffer per task.
 
-Exact order statistics never gather a group into one task.  Each round asks a
-sketch for a grid of values inside the current bracket, narrows the bracket to
-the grid cells around the wanted rank, and counts the values below it exactly.
-Each round shrinks the bracket by hundreds of times, so a few rounds leave a
-bracket with a bounded number of values; only those are ranked exactly.  Ties
-are settled by counting, so a value repeated a billion times costs nothing.
+Exact order statistics never gather a group into one task.  Equal values are counted
+first, then the distinct ones are range-partitioned by group and value.  Adding up the
+counts per task tells which task holds a wanted rank, and only there the values are
+counted one by one.  A value repeated a billion times is one row.
 """
 
 from __future__ import annotations
@@ -16,19 +14,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-FINAL_ROWS = 1_000_000  # at most this many bracketed values per rank are sorted exactly, in one task
-SKETCH_ACCURACY = 10_000  # rank error 1/10,000 of the bracket per round
-GRID = 1_000  # grid of sketch values per round
-MAX_ROUNDS = 20
-
-
 def accuracy_for(relative_error: float) -> int:
     """``percentile_approx`` accuracy for a relative rank error."""
     return max(1, int(math.ceil(1.0 / relative_error)))
@@ -73,136 +64,25 @@ def _rank_from_prob(n: Column, p: float) -> Column:
     return F.greatest(k.cast("long"), F.lit(1).cast("long"))
 
 
-def order_statistics(
-    values: DataFrame, keys: Sequence[str], targets: DataFrame, slots: int,
-    final_rows: int = FINAL_ROWS,
-) -> DataFrame:
+def order_statistics(values: DataFrame, keys: Sequence[str], targets: DataFrame, slots: int) -> DataFrame:
     """Exact k-th smallest values per group.
 
-    ``values`` holds ``keys`` and a non-null double ``v``.  ``targets`` holds
-    ``keys`` and 1-based ranks ``k0 .. k{slots-1}`` (NULL for an unused slot),
-    and may hold the group size ``n``: when no group is larger than
-    ``final_rows``, the values are ranked exactly at once, without rounds.
-    Returns ``keys`` and ``value0 .. value{slots-1}``.
+    ``values`` holds ``keys`` and a non-null double ``v``.  ``targets`` holds ``keys`` and
+    1-based ranks ``k0 .. k{slots-1}``.  Returns ``keys`` and ``value0 .. value{slots-1}``,
+    NULL where a group has fewer values.
     """
     keys = list(keys)
-    T = range(slots)
-    if "n" in targets.columns:
-        targets = targets.checkpoint(eager=True)
-        largest = targets.agg(F.max("n")).first()[0] or 0
-        if largest <= final_rows:
-            return _rank_small_groups(values, keys, targets, slots)
-    grid = [i / GRID for i in range(GRID + 1)]
-    state = targets.select(
-        *keys,
-        *[F.col(f"k{t}").cast("long").alias(f"k{t}") for t in T],
-        *[F.lit(None).cast("double").alias(f"lo{t}") for t in T],
-        *[F.lit(None).cast("double").alias(f"hi{t}") for t in T],
-        *[F.lit(0).cast("long").alias(f"below{t}") for t in T],
-        *[F.lit(None).cast("double").alias(f"ans{t}") for t in T],
-    )
-
-    def inside(t: int) -> Column:
-        lo, hi = F.col(f"lo{t}"), F.col(f"hi{t}")
-        return (
-            F.col(f"k{t}").isNotNull() & F.col(f"ans{t}").isNull()
-            & (lo.isNull() | (F.col("v") > lo)) & (hi.isNull() | (F.col("v") < hi))
-        )
-
-    for _ in range(MAX_ROUNDS):
-        state = state.checkpoint(eager=True)
-        joined = values.join(state, keys)
-        sketch = joined.groupBy(*keys).agg(
-            *[F.count_if(inside(t)).alias(f"m{t}") for t in T],
-            *[F.percentile_approx(F.when(inside(t), F.col("v")), grid, SKETCH_ACCURACY).alias(f"g{t}") for t in T],
-        )
-        state = state.join(sketch, keys, "left")
-        pending = F.greatest(*[
-            F.when(F.col(f"k{t}").isNotNull() & F.col(f"ans{t}").isNull(), F.coalesce(F.col(f"m{t}"), F.lit(0)))
-            .otherwise(F.lit(0)) for t in T
-        ], F.lit(0)) if slots > 1 else F.when(
-            F.col("k0").isNotNull() & F.col("ans0").isNull(), F.coalesce(F.col("m0"), F.lit(0))
-        ).otherwise(F.lit(0))
-        state = state.checkpoint(eager=True)
-        largest = state.agg(F.max(pending)).first()[0] or 0
-        if largest <= final_rows:
-            break
-        # Narrow each open bracket to the grid cells around the wanted rank.
-        eps = 1.0 / SKETCH_ACCURACY
-        narrowed = {}
-        for t in T:
-            m, k, below = F.col(f"m{t}"), F.col(f"k{t}"), F.col(f"below{t}")
-            q = (k - below).cast("double") / m
-            ia = F.greatest(F.floor((q - eps) * GRID) - 1, F.lit(0))
-            ib = F.least(F.ceil((q + eps) * GRID) + 1, F.lit(GRID))
-            active = F.col(f"ans{t}").isNull() & k.isNotNull() & (m > final_rows)
-            narrowed[f"a{t}"] = F.when(active, F.element_at(F.col(f"g{t}"), (ia + 1).cast("int")).cast("double"))
-            narrowed[f"b{t}"] = F.when(active, F.element_at(F.col(f"g{t}"), (ib + 1).cast("int")).cast("double"))
-        state = state.withColumns(narrowed).drop(*[f"g{t}" for t in T])
-        state = state.checkpoint(eager=True)
-        joined = values.join(state, keys)
-        counts = joined.groupBy(*keys).agg(
-            *[F.count_if(inside(t) & (F.col("v") < F.col(f"a{t}"))).alias(f"lt_a{t}") for t in T],
-            *[F.count_if(inside(t) & (F.col("v") == F.col(f"a{t}"))).alias(f"eq_a{t}") for t in T],
-            *[F.count_if(inside(t) & (F.col("v") <= F.col(f"b{t}"))).alias(f"le_b{t}") for t in T],
-            *[F.count_if(inside(t) & (F.col("v") == F.col(f"b{t}"))).alias(f"eq_b{t}") for t in T],
-        )
-        state = state.join(counts, keys, "left")
-        updates = {}
-        for t in T:
-            k, below = F.col(f"k{t}"), F.col(f"below{t}")
-            a, b = F.col(f"a{t}"), F.col(f"b{t}")
-            lt_a, eq_a = F.col(f"lt_a{t}"), F.col(f"eq_a{t}")
-            le_b, eq_b = F.col(f"le_b{t}"), F.col(f"eq_b{t}")
-            active = a.isNotNull()
-            at_a = active & (k > below + lt_a) & (k <= below + lt_a + eq_a)
-            at_b = active & (k > below + le_b - eq_b) & (k <= below + le_b)
-            left = active & (k <= below + lt_a)
-            right = active & (k > below + le_b)
-            middle = active & ~at_a & ~at_b & ~left & ~right
-            updates[f"ans{t}"] = F.when(at_a, a).when(at_b, b).otherwise(F.col(f"ans{t}"))
-            updates[f"lo{t}"] = F.when(middle, a).when(right, b).otherwise(F.col(f"lo{t}"))
-            updates[f"hi{t}"] = F.when(middle, b).when(left, a).otherwise(F.col(f"hi{t}"))
-            updates[f"below{t}"] = (
-                F.when(middle, below + lt_a + eq_a).when(right, below + le_b).otherwise(below)
-            )
-        state = state.withColumns(updates).select(
-            *keys, *[F.col(f"{p}{t}") for p in ("k", "lo", "hi", "below", "ans") for t in T]
-        )
-    # Rank the few values left in each open bracket exactly.
-    state = state.select(
-        *keys, *[F.col(f"{p}{t}") for p in ("k", "lo", "hi", "below", "ans") for t in T]
-    ).checkpoint(eager=True)
-    joined = values.join(state, keys)
-    open_slots = F.array(*[F.when(inside(t), F.lit(t)) for t in T])
-    candidates = joined.select(*keys, "v", F.explode(open_slots).alias("slot")).where(F.col("slot").isNotNull())
-    w = Window.partitionBy(*keys, "slot").orderBy("v")
-    ranked = candidates.withColumn("local_rank", F.row_number().over(w))
-    offsets = state.select(
-        *keys, F.explode(F.array(*[
-            F.struct(F.lit(t).alias("slot"), (F.col(f"k{t}") - F.col(f"below{t}")).alias("want")) for t in T
-        ])).alias("s")
-    ).select(*keys, "s.slot", "s.want")
-    picked = ranked.join(offsets, [*keys, "slot"]).where(F.col("local_rank") == F.col("want"))
-    resolved = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("slot") == t, F.col("v"))).alias(f"r{t}") for t in T]
-    )
-    out = state.join(resolved, keys, "left")
-    return out.select(
-        *keys, *[F.coalesce(F.col(f"ans{t}"), F.col(f"r{t}")).alias(f"value{t}") for t in T]
-    )
-
-
-def _rank_small_groups(values: DataFrame, keys: list[str], targets: DataFrame, slots: int) -> DataFrame:
-    """Order statistics of groups of at most FINAL_ROWS values: one sort per group, all ranks picked from it."""
-    wanted = targets.select(*keys, *[F.col(f"k{t}").cast("long").alias(f"k{t}") for t in range(slots)])
-    ranked = values.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("v")))
-    wanted_rank = reduce(lambda a, b: a | b, [F.col("rank") == F.col(f"k{t}") for t in range(slots)])
-    hits = ranked.join(wanted, keys).where(wanted_rank)
-    resolved = hits.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("rank") == F.col(f"k{t}"), F.col("v"))).alias(f"value{t}") for t in range(slots)]
-    )
-    return wanted.join(resolved, keys, "left").select(*keys, *[f"value{t}" for t in range(slots)])
+    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
+    # The checkpoint fixes which task holds which values.
+    placed = counted.repartitionByRange(*keys, "v").withColumn("task", F.spark_partition_id()).checkpoint()
+    running = lambda order, *by: F.sum("n").over(Window.partitionBy(*keys, *by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    tasks = placed.groupBy(*keys, "task").agg(F.sum("n").alias("n")).withColumn("upto", running("task"))
+    wanted = targets.select(*keys, F.posexplode(F.array(*[F.col(f"k{t}").cast("long") for t in range(slots)])).alias("slot", "k"))
+    sought = tasks.join(wanted, keys).where("k > upto - n and k <= upto").select(*keys, "task", "slot", (F.col("k") - F.col("upto") + F.col("n")).alias("rest"))
+    near = placed.join(sought.select(*keys, "task").distinct(), [*keys, "task"], "left_semi").withColumn("upto", running("v", "task"))
+    found = near.join(sought, [*keys, "task"]).where("rest > upto - n and rest <= upto")
+    values_of = found.groupBy(*keys).agg(*[F.max(F.when(F.col("slot") == t, F.col("v"))).alias(f"value{t}") for t in range(slots)])
+    return targets.select(*keys).join(values_of, keys, "left")
 
 
 def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name") -> DataFrame:
@@ -218,7 +98,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     values = long_values(df, cols)
     counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     targets = counts.select(
-        "column_name", "n", *[_rank_from_prob(F.col("n"), p).alias(f"k{i}") for i, p in enumerate(probs)]
+        "column_name", *[_rank_from_prob(F.col("n"), p).alias(f"k{i}") for i, p in enumerate(probs)]
     )
     stats = order_statistics(values, ["column_name"], targets, len(probs))
     spark = df.sparkSession
@@ -247,7 +127,7 @@ def interpolated_quantiles(
         low = F.floor(pos).cast("long") + 1
         ranks[f"k{2 * i}"] = low
         ranks[f"k{2 * i + 1}"] = F.least(low + 1, F.col("n"))
-    targets = counts.select(*keys, "n", *[v.alias(k) for k, v in ranks.items()])
+    targets = counts.select(*keys, *[v.alias(k) for k, v in ranks.items()])
     stats = order_statistics(values, keys, targets, 2 * len(probs))
     out = counts.join(stats, keys)
     cols = []

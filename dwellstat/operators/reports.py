@@ -6,9 +6,12 @@ table; no table is collected to be summarised elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellstat.config import (
@@ -196,37 +199,61 @@ def box_stats(
     )
 
 
+MOMENTS = ("n", "x", "y", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y")
+
+
+def _pair_moments(cols: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of every column pair over all rows of a task, from matrix products.
+
+    Values are taken from the column's first one in the task, so that large means lose no digits.
+    """
+    k = len(cols)
+    origin, sums = np.full(k, np.nan), np.zeros((5, k, k))  # n, sum of x, of y, of x * x, of x * y
+    low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        present = ~np.isnan(x)
+        first = x[present.argmax(axis=0), np.arange(k)] if len(x) else origin
+        origin = np.where(np.isnan(origin), first, origin)
+        z, p = np.where(present, x - origin, 0), present.astype(float)
+        sums += [p.T @ p, z.T @ p, p.T @ z, (z * z).T @ p, z.T @ z]
+        for b in range(k):
+            both = present & present[:, [b]]
+            low[:, b] = np.minimum(low[:, b], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+            high[:, b] = np.maximum(high[:, b], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+    a, b = np.nonzero(np.triu(sums[0]))
+    (n, sx, sy, sxx, sxy), syy = sums[:, a, b], sums[3, b, a]
+    moments = (n, origin[a] + sx / n, origin[b] + sy / n, sxx - sx * sx / n, syy - sy * sy / n, sxy - sx * sy / n, low[a, b], high[a, b], low[b, a], high[b, a])
+    names = [pa.array([cols[i] for i in side], pa.string()) for side in (a, b)]
+    yield pa.RecordBatch.from_arrays([*names, *map(pa.array, moments)], ["col_a", "col_b", *MOMENTS])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both values are present.
 
-    Each row is unpivoted into one (pair, x, y) row per unordered pair, and
-    one grouped aggregate of co-moments runs per pair, combined map-side: a
-    handful of aggregate buffers per task, whatever the row count.  NULL when
-    fewer than two rows or a column is constant over the pair's rows.
+    Each task sums its rows up to one matrix of co-moments, and the matrices are merged: a few
+    rows per task travel, whatever the row count.  NULL when fewer than two rows or a column
+    is constant over the pair's rows.  NaN counts as missing.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs
-    ])).alias("p")).select("p.*")
-    moments = stacked.groupBy("col_a", "col_b").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-    )
-    sxy, sxx, syy = F.col("sxy"), F.col("sxx"), F.col("syy")
-    r = F.when(
-        F.col("col_a") == F.col("col_b"), F.when(sxx > 0, F.lit(1.0))
-    ).when(
-        (sxx > 0) & (syy > 0), F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    schema = ", ".join(["col_a string", "col_b string", *[f"{m} double" for m in MOMENTS]])
+    moments = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(partial(_pair_moments, cols), schema)
+    pair = Window.partitionBy("col_a", "col_b")
+    mean = lambda c: F.sum(F.col(c) * F.col("n")).over(pair) / F.sum("n").over(pair)
+    apart = moments.withColumns({"dx": F.col("x") - mean("x"), "dy": F.col("y") - mean("y")})
+    between = lambda a, b: F.col("n") * F.col(a) * F.col(b)
+    merged = apart.groupBy("col_a", "col_b").agg(
+        F.sum(F.col("sxx") + between("dx", "dx")).alias("sxx"), F.sum(F.col("syy") + between("dy", "dy")).alias("syy"),
+        F.sum(F.col("sxy") + between("dx", "dy")).alias("sxy"),
+        ((F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))).alias("both_vary"),
     )
-    forward = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"))
-    backward = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
-    orders = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    r = F.greatest(F.least(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(1.0)), F.lit(-1.0))
+    known = F.when(F.col("both_vary"), F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(r))
     # Every pair appears, with NULL correlation, even when the input is empty.
-    named = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
-    full = named.join(moments, ["col_a", "col_b"], "left").select(r.alias("corr"), F.explode(orders).alias("o"))
-    return full.select("o.col_a", "o.col_b", "corr")
+    names = df.sparkSession.createDataFrame([(a, b) for i, a in enumerate(cols) for b in cols[i:]], "col_a string, col_b string")
+    order = lambda a, b: F.struct(F.col(a).alias("col_a"), F.col(b).alias("col_b"))
+    orders = F.array_distinct(F.array(order("col_a", "col_b"), order("col_b", "col_a")))
+    return names.join(merged, ["col_a", "col_b"], "left").select(known.alias("corr"), F.explode(orders).alias("o")).select("o.*", "corr")
 
 
 def preview(

@@ -1,4 +1,7 @@
-"""Random samples and splits, repeatable for a given seed, input and partitioning."""
+"""Random samples and splits.
+
+A sample repeats for a given seed, input and partitioning; a split for a given seed and rows.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +25,9 @@ def train_test_split(
 ) -> DataFrame:
     """Adds ``split``: 'train' with probability ``weights[0] / sum(weights)``, else 'test'.
 
-    One seeded random draw per row, independent of its values, so repeated rows
-    are split independently and the two sets are disjoint and exhaustive.
+    The draw is a seeded hash of the whole row.  A row therefore stays on its side when the table
+    is stored in other files or a lost task runs again, and copies of a row share a side.
     """
     share = weights[0] / float(sum(weights))
-    return df.withColumn("split", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns), 11) / 2.0**53
+    return df.withColumn("split", F.when(draw < share, F.lit("train")).otherwise(F.lit("test")))

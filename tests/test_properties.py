@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dwellstat.config import CORRELATION_COLUMNS, FEATURE_COLUMNS, NUMERIC_COLUMNS
+from dwellstat.config import CORRELATION_COLUMNS, DEFAULT_CONFIG, FEATURE_COLUMNS, NUMERIC_COLUMNS
 from dwellstat.operators import quantiles, reports
 from dwellstat.operators.cleaning import deduplicate
+from dwellstat.operators.models import CategoryCardinalityError, fit_category_indexer
+from dwellstat.plans import jobs
 from dwellstat.plans import queries as q
 
 
@@ -41,21 +45,15 @@ def test_exact_quantiles_match_sorted_values(spark, sf_dir):
             assert got[(c, p)] == want, (c, p)
 
 
-def test_order_statistics_refine_large_groups(spark):
-    # Made-up values: a big group with heavy ties forces several narrowing rounds.
+def test_order_statistics_of_a_dominant_group(spark):
+    # Made-up values: a group with most rows and heavy ties spreads over several tasks.
     rng = np.random.default_rng(7)
     a = np.concatenate([rng.integers(0, 50, 30_000), rng.normal(0, 1000, 30_000).round(1)])
     b = rng.exponential(5, 5_000).round(3)
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b]
     values = spark.createDataFrame(rows, "g string, v double")
     targets = spark.createDataFrame([("a", 1, 30_000, 60_000), ("b", 2_500, 5_000, 1)], "g string, k0 long, k1 long, k2 long")
-    old = quantiles.FINAL_ROWS
-    quantiles.FINAL_ROWS = 1_000
-    try:
-        got = {r["g"]: (r["value0"], r["value1"], r["value2"]) for r in
-               quantiles.order_statistics(values, ["g"], targets, 3, final_rows=1_000).collect()}
-    finally:
-        quantiles.FINAL_ROWS = old
+    got = {r["g"]: (r["value0"], r["value1"], r["value2"]) for r in quantiles.order_statistics(values, ["g"], targets, 3).collect()}
     sa, sb = np.sort(a), np.sort(b)
     assert got["a"] == (sa[0], sa[29_999], sa[59_999])
     assert got["b"] == (sb[2_499], sb[4_999], sb[0])
@@ -222,3 +220,42 @@ def test_category_summary_keeps_null_and_unknown_groups(spark):
     assert got[None]["listings"] == 2 and got[None]["avg_total_price_million"] == 4.0
     assert got["Unknown"]["avg_price_per_m2"] == 1.13
     assert got["Sổ đỏ"]["listings"] == 2 and got["Sổ đỏ"]["avg_total_price_million"] == 1.5
+
+
+def test_correlation_skips_missing_values_and_constants(spark):
+    # Made-up columns: a large mean, gaps in different rows, a constant, and a constant where the other is present.
+    rng = np.random.default_rng(1)
+    x = rng.normal(1e6, 1, 400)
+    frame = pd.DataFrame({"x": x, "y": 2 * x + rng.normal(0, 1, 400), "gaps": rng.normal(0, 1, 400), "same": 0.1, "half": np.where(np.arange(400) < 200, 3.3, x)})
+    frame.loc[frame.index % 3 == 0, "gaps"] = np.nan
+    frame.loc[200:, "y"] = np.nan
+    want = frame.corr()
+    rows = spark.createDataFrame([tuple(None if v != v else float(v) for v in r) for r in frame.to_numpy()], ", ".join(f"{c} double" for c in frame)).repartition(7)
+    got = {(r.col_a, r.col_b): r["corr"] for r in reports.correlation_matrix(rows, list(frame)).collect()}
+    for (a, b), r in got.items():
+        if "same" in (a, b) or {a, b} == {"half", "y"}:
+            assert r is None
+        else:
+            assert r == pytest.approx(want.loc[a, b], abs=1e-9)
+    assert {r["corr"] for r in reports.correlation_matrix(rows.limit(0), ["x", "y"]).collect()} == {None}
+
+
+def test_forest_does_not_depend_on_files(spark, sf_dir, tmp_path):
+    prepared = q.prepare_listing_features(spark, sf_dir)
+    small = replace(DEFAULT_CONFIG, forest_num_trees=5)
+    importances = []
+    for files in (1, 3):
+        path = f"{tmp_path}/{files}"
+        prepared.repartition(files).write.parquet(path)
+        parts = jobs.split(spark.read.parquet(path), f"{path}-split", small)
+        models, _ = jobs.fit_and_compare(spark.read.parquet(parts.assembled_path), small)
+        importances.append([m.featureImportances for m in models[1:]] + [m.toDebugString for m in models[1:]][1:])
+    assert importances[0][:2] == importances[1][:2]
+    assert importances[0][2].split("\n")[1:] == importances[1][2].split("\n")[1:]
+
+
+def test_too_many_labels_fail_before_they_are_gathered(spark):
+    labels = spark.range(600).selectExpr("concat('label ', id % 511) as ward", "id")
+    assert len(fit_category_indexer(labels, ["ward"]).labelsArray[0]) == 511
+    with pytest.raises(CategoryCardinalityError, match="'ward' has 512 labels or more"):
+        fit_category_indexer(labels.selectExpr("concat('label ', id) as ward"), ["ward"])
