@@ -138,7 +138,7 @@ def compare_models(test_scored: DataFrame, names: Sequence[str] = MODEL_NAMES) -
         for i, name in enumerate(names)
     ])).alias("s"), F.col("label")).select("s.model", "s.position", "s.prediction", "label")
     metrics = regression_metrics(stacked, label="label", by=["model", "position"])
-    return metrics.select("model", "position", "rmse", "r2", "mae")
+    return metrics.select("model", "position", "rmse", "r2", "mae", "n")
 
 
 def select_best_model(results: DataFrame) -> DataFrame:

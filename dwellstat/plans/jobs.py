@@ -90,7 +90,7 @@ class TrainResult:
 
     indexer: StringIndexerModel
     models: list
-    results: list  # (model, position, rmse, r2, mae) in candidate order
+    results: list  # (model, position, rmse, r2, mae, n) in candidate order
     best_position: int
     split_path: str
     exports: dict = field(default_factory=dict)
@@ -236,7 +236,7 @@ def assemble(marked: DataFrame, out_path: str, config: ListingConfig = DEFAULT_C
 
 
 def fit_and_compare(assembled: DataFrame, config: ListingConfig = DEFAULT_CONFIG) -> tuple[list, list]:
-    """The three fitted candidates and their held-out results (model, position, rmse, r2, mae).
+    """The three fitted candidates and their held-out results (model, position, rmse, r2, mae, n).
 
     All three read one persisted copy of the training rows; the held-out rows are
     scored by all three in one pass and the metrics come from one grouped aggregate.
@@ -261,7 +261,7 @@ def train(
     """
     spark = processed.sparkSession
     models, results = fit_and_compare(spark.read.parquet(parts.assembled_path), config)
-    best = select_best_model(spark.createDataFrame(results, "model string, position int, rmse double, r2 double, mae double"))
+    best = select_best_model(spark.createDataFrame(results, "model string, position int, rmse double, r2 double, mae double, n bigint"))
     out = TrainResult(indexer=parts.indexer, models=models, results=results, best_position=best.first()["position"],
                       split_path=parts.assembled_path)
     if export:
@@ -269,26 +269,6 @@ def train(
     return out
 
 
-def compare_fitted_on_train(cleaned: DataFrame, out_path: str, config: ListingConfig = DEFAULT_CONFIG) -> list:
-    """Held-out results when fill values and price fences, too, are learned from training rows only.
-
-    The usual order prepares all rows and splits afterwards, so held-out rows take
-    part in the medians and fences.  Here the split comes first, and the held-out
-    rows are filled and fenced with the values of the training rows.
-    """
-    marked_path = f"{out_path}/cleaned_split"
-    write_snapshot(train_test_split(cleaned, config.split_weights, config.seed), marked_path)
-    marked = cleaned.sparkSession.read.parquet(marked_path)
-    fitted = fit_preparation_one_pass(marked.where(F.col("split") == "train"), config)
-    prepared = [
-        apply_preparation(marked.where(F.col("split") == part), fitted, config).withColumn("split", F.lit(part))
-        for part in ("train", "test")
-    ]
-    rows = prepared[0].unionByName(prepared[1])
-    parts = assemble(analysis_extract(rows, rows.columns), out_path, config)
-    return fit_and_compare(cleaned.sparkSession.read.parquet(parts.assembled_path), config)[1]
-
-
 def score_all(models: list, rows: DataFrame) -> DataFrame:
     """``rows`` with ``prediction_<i>`` for each model, all in one projection chain."""
     scored = rows
@@ -312,11 +292,7 @@ def test_rows(spark: SparkSession, trained: TrainResult) -> DataFrame:
 
 def results_frame(spark: SparkSession, trained: TrainResult) -> DataFrame:
     """Model comparison rows (model, rmse, r2, mae) in candidate order."""
-    return comparison_frame(spark, trained.results)
-
-
-def comparison_frame(spark: SparkSession, results: list) -> DataFrame:
-    return spark.createDataFrame([(m, rmse, r2, mae) for m, _, rmse, r2, mae in results], MODEL_RESULTS)
+    return spark.createDataFrame([(m, rmse, r2, mae) for m, _, rmse, r2, mae, _ in trained.results], MODEL_RESULTS)
 
 
 def importances_frame(spark: SparkSession, trained: TrainResult) -> DataFrame:

@@ -23,11 +23,12 @@ from dwellstat.config import (
     MODEL_NAMES, NUMERIC_COLUMNS, ListingConfig,
 )
 from dwellstat.functions.parsing import parse_count, parse_measure, parse_price
-from dwellstat.operators import cleaning, feed, profiling, quantiles, reports
+from dwellstat.operators import cleaning, feed, market, profiling, quantiles, reports
+from dwellstat.operators.deliveries import drift_report
 from dwellstat.operators.partitioning import spread
 from dwellstat.operators.models import features_as_array, index_table, regression_metrics
 from dwellstat.operators.sampling import sample_rows as draw_sample
-from dwellstat.plans import jobs
+from dwellstat.plans import deliveries, jobs, model_choice
 from dwellstat.schemas import ANALYSIS_EXTRACT, CLEANED_LISTINGS, PROCESSED_LISTINGS, RAW_LISTINGS
 from dwellstat.sources.files import (
     export_csv, read_partitioned, read_snapshot, read_typed_csv, write_partitioned, write_snapshot,
@@ -72,9 +73,9 @@ _LOCK = threading.Lock()
 
 def _input_signature(spark: SparkSession, path: str) -> str:
     """A digest of the input's files, their sizes and times, on any file system Spark reads."""
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.parquet(path).select(file.alias("file")).distinct()
-    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()
+    # The files' contents are not read: only their listing is.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{path}@{count}-{digest}"
 
 
@@ -404,12 +405,18 @@ def select_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_on_train_only_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The model comparison with medians and fences learned from training rows only.
+    """The model comparison with medians and fences from all rows, and from training rows only.
 
-    Set beside ``train_compare_price_models`` it shows how optimistic the usual order is.
+    The difference shows how optimistic the usual order is.
     """
-    results = jobs.compare_fitted_on_train(cleaned_table(spark, sf_dir), new_run_dir(spark, "train-only"))
-    return jobs.comparison_frame(spark, results)
+    compared = model_choice.compare_preparations(cleaned_table(spark, sf_dir), new_run_dir(spark, "preparations"))
+    return spark.createDataFrame(compared.results, "fitted_on string, model string, n bigint, rmse double, r2 double, mae double")
+
+
+def tune_price_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight model settings by cross-validated error; the best one also on the held-out rows."""
+    columns = "model string, setting double, cv_rmse double, cv_r2 double, chosen boolean, test_rmse double, test_r2 double"
+    return spark.createDataFrame(model_choice.tune_models(train_test_split(spark, sf_dir)), columns)
 
 
 def split_parts(spark: SparkSession, sf_dir: str) -> jobs.SplitResult:
@@ -582,3 +589,20 @@ def predict_feed_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = listing_run(spark, sf_dir, "train")
     prepared = jobs.prepare_new_rows(clean_feed_listings(spark, sf_dir), run.prepared.fitted)
     return jobs.predict_new_rows(run.trained, prepared)
+
+
+def update_listing_tables_from_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned listings with the newly delivered ones added; the processed table is rebuilt from both."""
+    tables = new_run_dir(spark, "listing-tables")
+    write_snapshot(cleaned_table(spark, sf_dir), f"{tables}/cleaned")
+    return deliveries.add_delivery(clean_feed_listings(spark, sf_dir), tables).table(spark)
+
+
+def feed_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Column by column, how far delivered listings differ from the scraped ones."""
+    return drift_report(cleaned_table(spark, sf_dir), clean_feed_listings(spark, sf_dir))
+
+
+def relisting_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Homes listed again on later days, with the time on offer and the price at both ends."""
+    return market.relisting_history(cleaned_table(spark, sf_dir))

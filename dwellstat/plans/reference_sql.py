@@ -32,6 +32,7 @@ QUERY_FILES = {
     "exact_quantiles": "cleaned_exact_quartiles.sql",
     "preview": "cleaned_preview.sql",
     "monthly_district_prices": "cleaned_monthly_district_prices.sql",
+    "relisting_history": "cleaned_relisting_history.sql",
 }
 
 

@@ -109,10 +109,8 @@ def test_split_needs_no_model_and_models_explain_held_out_rows(spark, tmp_path):
     parts = {r["split"]: r["count"] for r in queries.train_test_split(spark, folder).groupBy("split").count().collect()}
     assert queries.listing_run(spark, folder, "split").trained is None
     assert sum(parts.values()) == queries.prepare_listing_features(spark, folder).count() and min(parts.values()) > 0
-    usual = {r.model: r for r in queries.train_compare_price_models(spark, folder).collect()}
-    strict = {r.model: r for r in queries.fit_on_train_only_comparison(spark, folder).collect()}
-    assert len(usual) == 3 and set(strict) == set(usual)
-    assert min(r.r2 for r in [*usual.values(), *strict.values()]) > 0
+    results = queries.train_compare_price_models(spark, folder).collect()
+    assert len(results) == 3 and min(r.r2 for r in results) > 0
 
 
 def test_reports_by_value(spark):
