@@ -15,12 +15,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellstat.llm.tokenizing import chunk_encoder
 
 PIECES_PER_BLOCK = 8192
+SEQUENCES_PER_BLOCK = 1 << 32  # more than any block can have: sequence numbers of two blocks never meet
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 6
@@ -50,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                 ["doc_id", "piece", "start", "length", "ids"],
             )
+        encoder.release()
 
     rows = docs.select(docs[f"`{doc_id}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     return rows.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -137,10 +139,18 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length") -> Dat
     """The columns of ``pieces`` as a struct ``row``, with ``sequence_id`` and ``offset``.
 
     ``pieces`` is read several times and should be stored or checkpointed.  Lengths lie
-    between 1 and ``capacity``.  Sequences have no gaps; an empty input has none.
+    between 1 and ``capacity``.  Sequences have no gaps; an empty input has none.  A piece that
+    fills a sequence alone needs no search and gets a negative number.
     """
-    blocks = pieces.count() // PIECES_PER_BLOCK + 1
     row = F.struct(*[pieces[f"`{c}`"] for c in pieces.columns]).alias("row")
+    full = pieces.where(pieces[f"`{length}`"] == capacity).select(
+        row, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    return _evolved(pieces.where(pieces[f"`{length}`"] < capacity), row, capacity, length).unionByName(full)
+
+
+def _evolved(pieces: DataFrame, row: Column, capacity: int, length: str) -> DataFrame:
+    blocks = pieces.count() // PIECES_PER_BLOCK + 1
     grouped = (
         pieces.select(F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).alias("block"), row)
         .groupBy("block").agg(F.sort_array(F.collect_list("row")).alias("rows"))
@@ -163,17 +173,19 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length") -> Dat
     sizes = F.transform("rows", lambda r: r[length].cast("int")).alias("lengths")
     none = F.array().cast("array<array<int>>").alias("elites")
     islands = grouped.select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), sizes, none)
-    states = islands.repartition("block", "island").mapInArrow(epoch, schema)
+    # A stated number, since the planner would put these small but slow rows into a few tasks.
+    tasks = min(blocks * ISLANDS, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    states = islands.repartition(tasks, "block", "island").mapInArrow(epoch, schema)
     ring = Window.partitionBy("block").orderBy("island")
     whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for _ in range(EPOCHS - 1):
         neighbour = F.coalesce(F.lead("numbers").over(ring), F.first("numbers").over(whole))
         migrated = states.select("block", "island", "lengths", F.array("numbers", neighbour).alias("elites"))
-        states = migrated.repartition("block", "island").mapInArrow(epoch, schema)
+        states = migrated.repartition(tasks, "block", "island").mapInArrow(epoch, schema)
     best = states.groupBy("block").agg(F.min_by(F.struct("numbers", "offsets"), F.struct("n", "island")).alias("best"))
     placed = F.arrays_zip(F.col("rows").alias("row"), F.col("best.numbers").alias("number"), F.col("best.offsets").alias("offset"))
     return grouped.join(best, "block").select("block", F.explode(placed).alias("p")).select(
         F.col("p.row").alias("row"),
-        (F.col("block") * PIECES_PER_BLOCK * 2 + F.col("p.number")).alias("sequence_id"),
+        (F.col("block") * SEQUENCES_PER_BLOCK + F.col("p.number")).alias("sequence_id"),
         F.col("p.offset").alias("offset"),
     )

@@ -108,6 +108,19 @@ def test_packing_places_every_token_once_without_gaps(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0), BYTES, end_id=2).checkpoint()).count() == 0
 
 
+def test_sequences_of_neighbouring_blocks_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_BLOCK", 8)
+    lengths = np.random.default_rng(0).choice([60, 64, 40, 3], 200).tolist()
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "piece int, length bigint").checkpoint()
+    rows, places = packing.pack(pieces, capacity=64).collect(), {}
+    for r in rows:
+        places.setdefault(r.sequence_id, []).append((r.offset, r.row.length))
+    assert sorted(r.row.piece for r in rows) == list(range(200))
+    for members in places.values():
+        assert [offset for offset, _ in sorted(members)] == np.cumsum([0, *[n for _, n in sorted(members)]])[:-1].tolist()
+        assert sum(n for _, n in members) <= 64
+
+
 def test_crossover_keeps_every_piece_once():
     random = np.random.default_rng(1)
     lengths = random.integers(1, 100, 500).tolist()
