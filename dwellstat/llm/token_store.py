@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dwellstat.llm.tokenizing import chunk_encoder
 from dwellstat.llm.wavelet import WaveletMatrix
+from dwellstat.sources.storage import new_run_dir
 
 TOKENS_PER_BLOCK = 1 << 20
 BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, tokens bigint, bits int, planes binary"
@@ -58,6 +59,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
                     number, size, ids, parts = number + 1, 0, [], []
         if ids:
             yield _block(part, number, ids, parts, bits)
+        encoder.release()
 
     rows = docs.select(docs[f"`{doc_id}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     order = F.col("doc_id").asc_nulls_last()
@@ -67,11 +69,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, k
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Every document in the store: ``doc_id``, ``start`` among all tokens, ``n_tokens`` and packed ``ids``.
 
-    The order of blocks needs one narrow row per block, a million tokens each.
+    The order of blocks needs one narrow row per block, a million tokens each.  Those rows are
+    stored, so that Spark knows their size and broadcasts them only while they are small.
     """
     store = spark.read.schema(BLOCKS).parquet(path)
     before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = store.select("part", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    index = new_run_dir(spark, "token-blocks")
+    store.select("part", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first")).write.parquet(index)
+    starts = spark.read.parquet(index)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

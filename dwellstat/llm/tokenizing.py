@@ -16,16 +16,20 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
 _CHUNKS_WITH_SPACE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
 _SPACES_BEYOND_ASCII = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 
 
-# How the two kinds of tokenizer split printable ASCII text before merging.
+# How the two kinds of tokenizer split printable ASCII text before merging.  The second does so
+# for accented Latin letters as well, and writes every byte as a visible character.
 _WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+")
-_BYTE_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-_BYTE_LEVEL = str.maketrans({" ": "Ġ", "\n": "Ċ"})
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_BYTE_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
+_ONLY_LATIN = re.compile(rf"\n*[ -~{_LATIN}]*")
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LEVEL = {b: 0x100 + n for n, b in enumerate(b for b in range(0x100) if b not in _VISIBLE_BYTES)}
 _UNUSUAL_SPACE = (b"  ", b"\n\n", b"\n ", b" \n", b"\t", b"\r", b"\v", b"\f", b"\0")
 
 
@@ -71,16 +75,22 @@ class ChunkEncoder:
         text, tokenizer = chunk.decode("utf-8"), self.tokenizer
         if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
-        if not (text.isascii() and text.lstrip("\n").isprintable()):
+        if self.keeps_space and tokenizer.normalizer is None and _ONLY_LATIN.fullmatch(text):
+            parts = [p.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL) for p in _BYTE_PARTS.findall(text)]
+        elif not self.keeps_space and text.isascii() and text.isprintable():
+            parts = _WORD_PARTS.findall(text.lower())
+        else:
             if tokenizer.normalizer is not None:
                 text = tokenizer.normalizer.normalize_str(text)
             parts = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        elif self.keeps_space:
-            parts = [p.translate(_BYTE_LEVEL) for p in _BYTE_PARTS.findall(text)]
-        else:
-            parts = _WORD_PARTS.findall(text.lower())
         return b"".join(map(self.pieces.__getitem__, parts))
 
+    def release(self) -> None:
+        """Forgets all cached ids, so that a worker that is used again does not keep them."""
+        for memo in (self.chunks, self.pieces):
+            memo.clear()
+            memo.older = {}
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         if not text:
