@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.llm.fm_index import FMIndex
+from dwellstat.llm.memory import give_back_memory
 
 WINDOW = 20
 ANCHOR_WORDS = 6
@@ -108,6 +109,7 @@ def _anchored(window: int):
                 *(pa.array(np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]), pa.int64()) for c in ("doc_id", "version")),
                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
             ], ["anchor", "content", "doc_id", "version", "start", "n"])
+        give_back_memory()
 
     return rows
 
@@ -124,6 +126,7 @@ def _cut(window: int):
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()))],
                 ["anchor", "doc_id", "version", "start", "passage"],
             )
+        give_back_memory()
 
     return rows
 

@@ -16,6 +16,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from dwellstat.llm.memory import give_back_memory
+
 CACHED_CHUNKS = 200_000
 _CHUNKS_WITH_SPACE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
 _SPACES_BEYOND_ASCII = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -90,6 +92,7 @@ class ChunkEncoder:
         for memo in (self.chunks, self.pieces):
             memo.clear()
             memo.older = {}
+        give_back_memory()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; NULL counts as empty."""
