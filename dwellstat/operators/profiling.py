@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.config import (
@@ -115,6 +115,11 @@ def price_unit_breakdown(raw: DataFrame, config: ListingConfig = DEFAULT_CONFIG)
     )
 
 
+def canonical_label(col: str) -> Column:
+    """A label trimmed of white space, in composed Unicode and lower case."""
+    return F.lower(nfc(F.regexp_replace(F.col(col), r"^\s+|\s+$", "")))
+
+
 def category_spelling_variants(raw: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Category values that differ only in case, surrounding white space or Unicode composition.
 
@@ -126,9 +131,8 @@ def category_spelling_variants(raw: DataFrame, cols: Sequence[str] = CATEGORY_CO
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
     ])).alias("s")).select("s.column_name", "s.value").where(F.col("value").isNotNull())
     distinct = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    canonical = F.lower(nfc(F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")))
     return (
-        distinct.withColumn("canonical", canonical)
+        distinct.withColumn("canonical", canonical_label("value"))
         .groupBy("column_name", "canonical")
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("rows"))
         .where(F.col("spellings") >= 2)

@@ -23,7 +23,7 @@ from dwellstat.config import (
     MODEL_NAMES, NUMERIC_COLUMNS, ListingConfig,
 )
 from dwellstat.functions.parsing import parse_count, parse_measure, parse_price
-from dwellstat.operators import cleaning, feed, market, profiling, quantiles, reports
+from dwellstat.operators import cleaning, feed, market, profiling, quantiles, reports, spellings
 from dwellstat.operators.deliveries import drift_report
 from dwellstat.operators.partitioning import spread
 from dwellstat.operators.models import features_as_array, index_table, regression_metrics
@@ -606,3 +606,16 @@ def feed_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def relisting_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Homes listed again on later days, with the time on offer and the price at both ends."""
     return market.relisting_history(cleaned_table(spark, sf_dir))
+
+
+def value_feed_by_comparables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivered listings beside the median price of the most similar scraped ones in their neighbourhood."""
+    return market.value_by_comparables(clean_feed_listings(spark, sf_dir), cleaned_table(spark, sf_dir))
+
+
+def merge_category_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned listings with one spelling per category label, and the replacements as a table beside them."""
+    cleaned, path = cleaned_table(spark, sf_dir), new_run_dir(spark, "merged-spellings")
+    write_snapshot(spellings.replaced_spellings(cleaned), f"{path}/replacements")
+    write_snapshot(spellings.merge_spellings(cleaned, spark.read.parquet(f"{path}/replacements")), f"{path}/cleaned")
+    return read_snapshot(spark, f"{path}/cleaned", CLEANED_LISTINGS)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellstat.config import CATEGORY_COLUMNS, DEFAULT_CONFIG, NUMERIC_COLUMNS
-from dwellstat.operators import deliveries, market
+from dwellstat.operators import deliveries, market, spellings
 from dwellstat.plans import jobs, model_choice
 from dwellstat.plans.deliveries import add_delivery
 from dwellstat.schemas import CLEANED_LISTINGS
@@ -125,3 +125,37 @@ def test_tuning_is_blind_to_held_out_rows(spark, tmp_path):
     chosen = [r for r in usual if r[4]]
     assert len(chosen) == 1 and chosen[0][3] == max(r[3] for r in usual) > 0
     assert chosen[0][6] > 0 and all(r[5:] == (None, None) for r in usual if not r[4])
+
+
+def test_comparables_match_sorting_by_distance(spark):
+    chooser = np.random.default_rng(4)
+    pick = lambda *values: values[chooser.integers(len(values))]
+    rows = lambda n: [listing(address=str(i), district=pick("a", "b", None), ward=pick("x", "y"), area=float(pick(*range(20, 60)) + pick(0, 0.5)), price_per_m2=float(pick(*range(50, 90)))) for i in range(n)]
+    stored, delivered = rows(400) + [listing(district="few", ward="x", area=50.0, price_per_m2=p) for p in (10.0, 20.0)], rows(150)
+    delivered += [listing(district="few", ward="x", area=900.0), listing(district="none")]
+    names = CLEANED_LISTINGS.fieldNames()
+    found = market.value_by_comparables(table(spark, delivered), table(spark, stored)).collect()
+    assert sorted(map(repr, (tuple(r)[:12] for r in found))) == sorted(map(repr, delivered))
+    for r in found:
+        same = [dict(zip(names, s)) for s in stored]
+        near = sorted((abs(s["area"] - r.area), s["price_per_m2"]) for s in same if r.district is not None and all(s[c] == r[c] for c in market.PLACE_COLUMNS))
+        prices = [p for d, p in near if d <= near[min(10, len(near)) - 1][0]]
+        assert r.comparables == len(prices)
+        assert r.comparable_price == (pytest.approx(float(np.median(prices))) if prices else None)
+        assert r.price_ratio == (pytest.approx(r.price_per_m2 / float(np.median(prices))) if prices else None)
+
+
+def test_each_label_keeps_its_most_frequent_spelling(spark):
+    decomposed = "Qua\u0302\u0323n 1"
+    rows = [listing(address=str(i), district=d, legal_status=s) for i, (d, s) in enumerate([
+        ("Quận 1", "b"), ("Quận 1", "B"), (" Quận 1", None), (decomposed, ""), ("quận 1", " "), ("Quận 2 ", "c"), (None, "c")])]
+    rows.append(listing(address="0", district="quận 1", legal_status="B"))
+    cleaned = table(spark, rows)
+    replaced = spellings.replaced_spellings(cleaned)
+    assert {(r.column_name, r.spelling): (r.replacement, r.rows) for r in replaced.collect()} == {
+        ("district", " Quận 1"): ("Quận 1", 1), ("district", decomposed): ("Quận 1", 1), ("district", "quận 1"): ("Quận 1", 2),
+        ("legal_status", "b"): ("B", 1), ("legal_status", " "): ("", 1)}
+    merged = spellings.merge_spellings(cleaned, replaced)
+    assert sorted((r.address, r.district, r.legal_status) for r in merged.where("district is not null").collect()) == [
+        ("0", "Quận 1", "B"), ("1", "Quận 1", "B"), ("2", "Quận 1", None), ("3", "Quận 1", ""), ("4", "Quận 1", ""), ("5", "Quận 2 ", "c")]
+    assert merged.count() == 7 and spellings.replaced_spellings(merged).count() == 0
