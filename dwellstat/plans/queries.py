@@ -26,6 +26,7 @@ from dwellstat.functions.parsing import parse_count, parse_measure, parse_price
 from dwellstat.operators import cleaning, feed, market, profiling, quantiles, reports, spellings
 from dwellstat.operators.deliveries import drift_report
 from dwellstat.operators.partitioning import spread
+from dwellstat.operators.price_index import like_for_like_index
 from dwellstat.operators.models import features_as_array, index_table, regression_metrics
 from dwellstat.operators.sampling import sample_rows as draw_sample
 from dwellstat.plans import deliveries, jobs, model_choice
@@ -619,3 +620,8 @@ def merge_category_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_snapshot(spellings.replaced_spellings(cleaned), f"{path}/replacements")
     write_snapshot(spellings.merge_spellings(cleaned, spark.read.parquet(f"{path}/replacements")), f"{path}/cleaned")
     return read_snapshot(spark, f"{path}/cleaned", CLEANED_LISTINGS)
+
+
+def like_for_like_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unit prices month by month for homes of like kind and place, beside the plain mean."""
+    return like_for_like_index(cleaned_table(spark, sf_dir))
