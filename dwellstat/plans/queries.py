@@ -29,7 +29,7 @@ from dwellstat.operators.partitioning import spread
 from dwellstat.operators.price_index import like_for_like_index
 from dwellstat.operators.models import features_as_array, index_table, regression_metrics
 from dwellstat.operators.sampling import sample_rows as draw_sample
-from dwellstat.plans import deliveries, jobs, model_choice
+from dwellstat.plans import deliveries, jobs, model_choice, retraining
 from dwellstat.schemas import ANALYSIS_EXTRACT, CLEANED_LISTINGS, PROCESSED_LISTINGS, RAW_LISTINGS
 from dwellstat.sources.files import (
     export_csv, read_partitioned, read_snapshot, read_typed_csv, write_partitioned, write_snapshot,
@@ -625,3 +625,12 @@ def merge_category_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def like_for_like_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unit prices month by month for homes of like kind and place, beside the plain mean."""
     return like_for_like_index(cleaned_table(spark, sf_dir))
+
+
+def retrain_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored best model against one that also learned from the delivered listings; the better one stays stored."""
+    run, path = listing_run(spark, sf_dir, "train"), new_run_dir(spark, "price-model")
+    t = run.trained
+    retraining.PriceModel(MODEL_NAMES[t.best_position], t.best_model, t.indexer, run.prepared.fitted).save(spark, path)
+    found = retraining.retrain(update_listing_tables_from_feed(spark, sf_dir), path)
+    return spark.createDataFrame(found, "version string, model string, n bigint, rmse double, r2 double, mae double, published boolean")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dwellstat.config import CATEGORY_COLUMNS, DEFAULT_CONFIG, NUMERIC_COLUMNS
 from dwellstat.operators import deliveries, market, spellings
-from dwellstat.plans import jobs, model_choice
+from dwellstat.plans import jobs, model_choice, retraining
 from dwellstat.plans.deliveries import add_delivery
 from dwellstat.schemas import CLEANED_LISTINGS
 
@@ -159,3 +159,21 @@ def test_each_label_keeps_its_most_frequent_spelling(spark):
     assert sorted((r.address, r.district, r.legal_status) for r in merged.where("district is not null").collect()) == [
         ("0", "Quận 1", "B"), ("1", "Quận 1", "B"), ("2", "Quận 1", None), ("3", "Quận 1", ""), ("4", "Quận 1", ""), ("5", "Quận 2 ", "c")]
     assert merged.count() == 7 and spellings.replaced_spellings(merged).count() == 0
+
+
+def test_a_better_model_replaces_the_stored_one(spark, tmp_path):
+    path = f"{tmp_path}/model"
+    old = table(spark, priced_rows(200))
+    stored = retraining.fit_price_model("Random Forest", old, SMALL)
+    stored.save(spark, path)
+    loaded = retraining.PriceModel.load(spark, path)
+    assert loaded.fitted == stored.fitted and sorted(loaded.predict(old, SMALL).collect()) == sorted(stored.predict(old, SMALL).collect())
+    # A dear district that the stored model does not know.
+    dearer = [listing(**{**dict(zip(CLEANED_LISTINGS.fieldNames(), r)), "district": "Quận mới", "price_per_m2": 100.0}) for r in priced_rows(150)]
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(table(spark, dearer).withColumn("is_new", F.lit(True)))
+    found = {r[0]: r for r in retraining.retrain(rows, path, SMALL)}
+    assert found["candidate"][6] and not found["stored"][6] and found["candidate"][2] == found["stored"][2] > 0
+    assert found["candidate"][4] > found["stored"][4] and found["candidate"][5] <= found["candidate"][3]
+    assert "Quận mới" in retraining.PriceModel.load(spark, path).indexer.labelsArray[0]
+    again = {r[0]: r for r in retraining.retrain(rows, path, SMALL)}
+    assert again["stored"][6] and again["stored"][3:6] == again["candidate"][3:6]
