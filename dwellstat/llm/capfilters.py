@@ -7,7 +7,8 @@ half is enough to decode the filters that a vector exceeds most, out of millions
 testing them all.  The cap's radius is the vector's own: in every rotation it is in the caps of its
 LISTED best directions, so a vector in a sparse region is found as well as any other.
 
-Vectors at cosine 0.93 or more share one of the filters but for about one pair in ten thousand.
+Two vectors at cosine 0.93 miss each other in 2 of 10,000 cases with 256 directions per half, and in 1 of
+100 with the most directions, which only millions of vectors per label need; at 0.98 no miss was seen.
 Vectors that share a filter are compared exactly, in blocks.
 
 A filter's members meet under the smallest of them, its leader.  Close vectors share most of

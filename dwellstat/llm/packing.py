@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dwellstat.llm.tokenizing import chunk_encoder
 
 DOCUMENTS_AT_ONCE = 1000
+CACHED_CHUNKS = 200_000  # byte-level tokenizers gain little from more
 PIECES_PER_BLOCK = 8192
 SEQUENCES_PER_BLOCK = 1 << 32  # more than any block can have: sequence numbers of two blocks never meet
 ISLANDS = 3
@@ -41,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = chunk_encoder(tokenizer_path, keeps_space), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = chunk_encoder(tokenizer_path, keeps_space, CACHED_CHUNKS), np.array([end_id], dtype="<u4").tobytes()
         for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             rows = []
             for name, content in zip(batch["doc_id"].to_pylist(), batch["text"]):

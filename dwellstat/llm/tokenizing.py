@@ -18,16 +18,16 @@ from tokenizers import Tokenizer
 
 from dwellstat.llm.memory import give_back_memory
 
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 400_000
 _CHUNKS_WITH_SPACE = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
 _SPACES_BEYOND_ASCII = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 
 
-# How the two kinds of tokenizer split printable ASCII text before merging.  The second does so
-# for accented Latin letters as well, and writes every byte as a visible character.
-_WORD_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# How the two kinds of tokenizer split text of ASCII and accented Latin letters before merging.
+# Both write every byte as a visible character.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")
 _BYTE_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
 _ONLY_LATIN = re.compile(rf"\n*[ -~{_LATIN}]*")
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -58,11 +58,11 @@ class Memo(dict):
 class ChunkEncoder:
     """``keeps_space``: white space is part of the tokens, as in byte-level vocabularies."""
 
-    def __init__(self, path: str, keeps_space: bool):
+    def __init__(self, path: str, keeps_space: bool, cached: int = CACHED_CHUNKS):
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_space = keeps_space
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.chunks, self.pieces = Memo(self._chunk), Memo(self._piece)
+        self.chunks, self.pieces = Memo(self._chunk, cached), Memo(self._piece, cached)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -77,10 +77,11 @@ class ChunkEncoder:
         text, tokenizer = chunk.decode("utf-8"), self.tokenizer
         if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
-        if self.keeps_space and tokenizer.normalizer is None and _ONLY_LATIN.fullmatch(text):
-            parts = [p.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL) for p in _BYTE_PARTS.findall(text)]
-        elif not self.keeps_space and text.isascii() and text.isprintable():
+        if not self.keeps_space and text.isascii() and text.isprintable():
             parts = _WORD_PARTS.findall(text.lower())
+        elif _ONLY_LATIN.fullmatch(text) and "İ" not in text:  # its lower case is two characters
+            split = _BYTE_PARTS.findall(text) if self.keeps_space else _WORD_PARTS.findall(text.lower())
+            parts = [p.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL) for p in split]
         else:
             if tokenizer.normalizer is not None:
                 text = tokenizer.normalizer.normalize_str(text)
@@ -114,6 +115,6 @@ class ChunkEncoder:
 
 
 @lru_cache(2)
-def chunk_encoder(path: str, keeps_space: bool) -> ChunkEncoder:
+def chunk_encoder(path: str, keeps_space: bool, cached: int = CACHED_CHUNKS) -> ChunkEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return ChunkEncoder(path, keeps_space)
+    return ChunkEncoder(path, keeps_space, cached)
