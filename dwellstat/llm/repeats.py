@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.llm.fm_index import FMIndex
@@ -114,11 +114,12 @@ def _anchored(window: int):
     return rows
 
 
-def _cut(window: int):
+def _cut(window: int, text_field: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for *name, text, wanted in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"], batch["wanted"].to_pylist()):
+            texts = batch["row"].field(text_field)
+            for *name, text, wanted in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), texts, batch["wanted"].to_pylist()):
                 words = words_of(text.as_py())
                 out += [(s["anchor"], *name, s["start"], b" ".join(words[s["start"] : s["start"] + s["n"] + window - 1]).decode()) for s in wanted]
             columns = zip(*out) if out else ([], [], [], [], [])
@@ -169,15 +170,30 @@ def _grouped_windows(passages: DataFrame, window: int) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: int = SEGMENTS_PER_ANCHOR) -> DataFrame:
-    """``doc_id``, ``version``, ``start`` and ``stop``: word ranges of ``docs`` that occurred earlier.
+def _whole_row(docs: DataFrame) -> Column:
+    return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
 
-    ``docs`` has ``doc_id``, never NULL, and ``text``.  Rows with equal ids and texts are one
-    document; ``version``, a hash of the text, tells different texts under one id apart.  Ranges may overlap.  Anchors with more
-    distinct segments than ``segments_per_anchor`` are searched by grouping their windows, the
-    others in FM-indexes; the ranges are the same.
+
+def named_rows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``version`` and the whole ``row`` of every row of ``docs`` that has an id.
+
+    Rows with equal ids and texts are one document; ``version``, a hash of the text, tells different
+    texts under one id apart.
+    """
+    return docs.where(docs[f"`{doc_id}`"].isNotNull()).select(
+        docs[f"`{doc_id}`"].cast("long").alias("doc_id"), F.xxhash64(docs[f"`{text}`"]).alias("version"), _whole_row(docs)
+    )
+
+
+def repeated_spans(
+    named: DataFrame, window: int = WINDOW, text: str = "text", segments_per_anchor: int = SEGMENTS_PER_ANCHOR
+) -> DataFrame:
+    """``doc_id``, ``version``, ``start`` and ``stop``: word ranges of ``named_rows`` that occurred earlier.
+
+    Ranges may overlap.  Anchors with more distinct segments than ``segments_per_anchor`` are
+    searched by grouping their windows, the others in FM-indexes; the ranges are the same.
     """
-    every = docs.withColumn("version", F.xxhash64("text")).mapInArrow(
+    every = named.select("doc_id", "version", F.col("row")[text].alias("text")).mapInArrow(
         _anchored(window), "anchor bigint, content bigint, doc_id bigint, version bigint, start int, n int"
     )
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
@@ -195,12 +211,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, segments_per_anchor: i
 
     def passages(anchors: DataFrame) -> DataFrame:
         wanted = distinct.join(anchors.select("anchor"), "anchor", "left_semi").groupBy(
-            F.col("first.doc_id").alias("wanted_doc"), F.col("first.version").alias("version")
+            F.col("first.doc_id").alias("wanted_doc"), F.col("first.version").alias("wanted_version")
         ).agg(
             F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "n")).alias("wanted")
         )
-        matched = docs.join(wanted, (docs["doc_id"] == wanted["wanted_doc"]) & (F.xxhash64(docs["text"]) == wanted["version"]))
-        return matched.mapInArrow(_cut(window), "anchor bigint, doc_id bigint, version bigint, start int, passage string")
+        matched = named.join(wanted, (named["doc_id"] == wanted["wanted_doc"]) & (named["version"] == wanted["wanted_version"]))
+        return matched.mapInArrow(_cut(window, text), "anchor bigint, doc_id bigint, version bigint, start int, passage string")
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
     indexed = passages(contents.where(F.col("contents") <= segments_per_anchor)).groupBy(shard).applyInArrow(
@@ -233,16 +249,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", do
     The kept words are joined by single blanks; a NULL text has none.  Rows without an id are
     kept whole.  Rows with equal ids and texts are one document and lose the same word ranges.
     """
-    # Both joins with the texts shuffle the same rows by the same key, so Spark writes that shuffle once.
-    named = docs.where(docs[f"`{doc_id}`"].isNotNull())
-    narrow = named.select(named[f"`{doc_id}`"].cast("long").alias("doc_id"), named[f"`{text}`"].alias("text"))
-    spans = repeated_spans(narrow, window).groupBy(F.col("doc_id").alias("span_doc"), "version").agg(
+    # The search for passages and this join shuffle the same whole rows by the same key, so Spark writes them once.
+    named = named_rows(docs, text, doc_id)
+    spans = repeated_spans(named, window, text).groupBy(F.col("doc_id").alias("span_doc"), F.col("version").alias("span_version")).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans")
     )
-    row = lambda rows: F.struct(*[rows[f"`{c}`"] for c in docs.columns]).alias("row")
-    same = (named[f"`{doc_id}`"] == spans["span_doc"]) & (F.xxhash64(named[f"`{text}`"]) == spans["version"])
-    matched = named.join(spans, same, "left").select(row(named), spans["spans"])
-    nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
+    same = (named["doc_id"] == spans["span_doc"]) & (named["version"] == spans["span_version"])
+    matched = named.join(spans, same, "left").select("row", "spans")
+    nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(_whole_row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
     joined = matched.unionByName(nameless)
     outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint")
     kept = outside(F.col("row")[text], F.col("spans.start"), F.col("spans.stop"))

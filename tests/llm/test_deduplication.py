@@ -144,7 +144,7 @@ def test_frequent_anchors_give_the_same_ranges(spark):
     docs = documents(spark, texts).select("doc_id", "text")
 
     def removed(segments_per_anchor):
-        spans = repeats.repeated_spans(docs, 20, segments_per_anchor).collect()
+        spans = repeats.repeated_spans(repeats.named_rows(docs), 20, segments_per_anchor=segments_per_anchor).collect()
         return {(r.doc_id, i) for r in spans for i in range(r.start, r.stop)}
 
     assert removed(1) == removed(1_000) == {(i, at) for i in range(1, 50) for at in range(25, 55)}
