@@ -226,10 +226,10 @@ def repeated_spans(
     return whole.unionByName(indexed).unionByName(frequent)
 
 
-def _kept(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-    """The words of each text outside all ranges, joined by single blanks."""
+def _kept(rows: pa.Array, text_field: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    """The words of each row's text outside all ranges, joined by single blanks."""
     found, totals, removed = [], [], []
-    for text, start, stop in zip(texts, starts, stops):
+    for text, start, stop in zip(rows.field(text_field[0].as_py()) if len(rows) else [], starts, stops):
         words = words_of(text.as_py())
         totals.append(len(words))
         if start.is_valid:
@@ -259,7 +259,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", do
     nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(_whole_row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
     joined = matched.unionByName(nameless)
     outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint")
-    kept = outside(F.col("row")[text], F.col("spans.start"), F.col("spans.stop"))
+    # Taking the whole row keeps Spark from dropping unused fields here, which would cost a second shuffle.
+    kept = outside("row", F.lit(text), F.col("spans.start"), F.col("spans.stop"))
     return joined.select("row", kept.alias("kept")).select("row", "kept.*")
 
 
