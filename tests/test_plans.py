@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from dwellstat.operators.cleaning import clean_listings
+from dwellstat.operators.cleaning import clean_listings, deduplicate
 from dwellstat.plans import queries as q
 
 
@@ -31,6 +31,12 @@ def test_cleaning_filters_read_parsed_values(spark, sf_dir):
     assert "Generate inline" in plan
 
 
+def test_rows_are_shuffled_once_before_they_are_grouped(spark):
+    nodes = [line for line in _plan(deduplicate(spark.range(9).selectExpr("id % 3 AS a", "id / 2 AS b"))).splitlines() if "Exchange" in line or "HashAggregate" in line]
+    assert [("Exchange" in node) for node in nodes].count(True) == 1
+    assert "Exchange" in nodes[-1]  # plans are printed from the result down to the input
+
+
 def test_district_filter_prunes_partitions(spark, sf_dir):
     processed = q.prepare_listing_features(spark, sf_dir)
     district = processed.select("district").first()[0]
