@@ -60,37 +60,43 @@ class ChunkEncoder:
 
     def __init__(self, path: str, keeps_space: bool, cached: int = CACHED_CHUNKS):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.keeps_space = keeps_space
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.chunks, self.pieces = Memo(self._chunk, cached), Memo(self._piece, cached)
+        self.chunks, self.pieces, self.parts = Memo(self._chunk, cached), Memo(self._piece, cached), Memo(self._part, cached)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)])
+        ids = array("I", [t.id for t in self.model.tokenize(piece)])
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
 
+    def _part(self, part: str) -> bytes:
+        """The ids of a piece that is not yet written in visible bytes."""
+        return self._piece(part.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL))
+
     def _chunk(self, chunk: bytes) -> bytes:
+        if chunk.isalpha() or (self.keeps_space and chunk[:1] == b" " and chunk[1:].isalpha()):
+            # A plain word of ASCII letters, with the blank before it, is one piece.
+            return self.parts[(chunk if self.keeps_space else chunk.lower()).decode("ascii")]
         text, tokenizer = chunk.decode("utf-8"), self.tokenizer
         if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
         if not self.keeps_space and text.isascii() and text.isprintable():
-            parts = _WORD_PARTS.findall(text.lower())
-        elif _ONLY_LATIN.fullmatch(text) and "İ" not in text:  # its lower case is two characters
+            return b"".join(map(self.parts.__getitem__, _WORD_PARTS.findall(text.lower())))
+        if _ONLY_LATIN.fullmatch(text) and "İ" not in text:  # its lower case is two characters
             split = _BYTE_PARTS.findall(text) if self.keeps_space else _WORD_PARTS.findall(text.lower())
-            parts = [p.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL) for p in split]
-        else:
-            if tokenizer.normalizer is not None:
-                text = tokenizer.normalizer.normalize_str(text)
-            parts = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return b"".join(map(self.pieces.__getitem__, parts))
+            return b"".join(map(self.parts.__getitem__, split))
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return b"".join([self.pieces[piece] for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)])
 
     def release(self) -> None:
         """Forgets all cached ids, so that a worker that is used again does not keep them."""
-        for memo in (self.chunks, self.pieces):
+        for memo in (self.chunks, self.pieces, self.parts):
             memo.clear()
             memo.older = {}
         give_back_memory()
@@ -111,6 +117,7 @@ class ChunkEncoder:
         ids = b"".join(map(self.chunks.__getitem__, parts))
         self.chunks.trim()
         self.pieces.trim()
+        self.parts.trim()
         return ids
 
 
