@@ -29,9 +29,9 @@ def error(model, rows):
 
 
 def test_forest_predicts_as_well_as_sparks_own(spark, tmp_path, homes):
-    estimator = RandomForestRegressor(numTrees=12, maxDepth=6, maxBins=64, seed=42)
+    estimator = RandomForestRegressor(numTrees=60, maxDepth=6, maxBins=64, seed=42)
     forest, own = grow_forest(estimator, placed_by_content(homes, 4)), estimator.fit(homes)
-    assert forest.getNumTrees == 12 and forest.getMaxDepth() == 6 and max(t.depth for t in forest.trees) == 6
+    assert forest.getNumTrees == 60 and forest.getMaxDepth() == 6 and max(t.depth for t in forest.trees) == 6
     assert error(forest, homes) < 1.15 * error(own, homes)
     assert forest.featureImportances.toArray() == pytest.approx(own.featureImportances.toArray(), abs=0.1)
     # Placed by content, equal rows give equal trees, however the table was stored.
