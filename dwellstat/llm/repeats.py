@@ -134,6 +134,11 @@ def _cut(window: int, text_field: str):
 
 def _searched(window: int):
     def spans(shard: pa.Table) -> pa.Table:
+        found = search(shard)
+        give_back_memory()
+        return found
+
+    def search(shard: pa.Table) -> pa.Table:
         """Indexes all passages of a shard in corpus order and finds their repeated windows.
 
         A document that is stored in several rows sends its passages several times; one of each is indexed.
@@ -240,6 +245,8 @@ def _kept(rows: pa.Array, text_field: pa.Array, starts: pa.Array, stops: pa.Arra
         removed.append(totals[-1] - len(words))
         found.append(b" ".join(words).decode())
     columns = [pa.array(found, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
+    found.clear()
+    give_back_memory()
     return pa.StructArray.from_arrays(columns, ["kept_text", "n_words", "n_removed"])
 
 
@@ -258,7 +265,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", do
     matched = named.join(spans, same, "left").select("row", "spans")
     nameless = docs.where(docs[f"`{doc_id}`"].isNull()).select(_whole_row(docs), F.lit(None).cast("array<struct<start:int,stop:int>>").alias("spans"))
     joined = matched.unionByName(nameless)
-    outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint")
+    # Spark would push a later filter on the counts below this step, and cut every text twice in two workers, if it
+    # were free to repeat it.
+    outside = F.arrow_udf(_kept, "kept_text string, n_words bigint, n_removed bigint").asNondeterministic()
     # Taking the whole row keeps Spark from dropping unused fields here, which would cost a second shuffle.
     kept = outside("row", F.lit(text), F.col("spans.start"), F.col("spans.stop"))
     return joined.select("row", kept.alias("kept")).select("row", "kept.*")

@@ -184,3 +184,8 @@ def test_index_finds_exactly_the_windows_with_an_earlier_copy():
         expected |= {i} if key in seen else set()
         seen.add(key)
     assert found == expected
+
+
+def test_filtering_on_removed_words_does_not_cut_texts_twice(spark):
+    plan = repeats.drop_repeats(documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [_kept") == 1
