@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -25,13 +26,14 @@ _OTHER_SPACE = re.compile("[" + "".join(map(chr, _SPACES_BEYOND_ASCII)) + "]")
 
 
 # How the two kinds of tokenizer split text of ASCII and accented Latin letters before merging.
-# Both write every byte as a visible character.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _WORD_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")
 _BYTE_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
 _ONLY_LATIN = re.compile(rf"\n*[ -~{_LATIN}]*")
+# Both write every byte as a visible character.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_LEVEL = {b: 0x100 + n for n, b in enumerate(b for b in range(0x100) if b not in _VISIBLE_BYTES)}
+_BYTE_CHARACTERS = "".join(chr(_BYTE_LEVEL.get(b, b)) for b in range(0x100))
 _UNUSUAL_SPACE = (b"  ", b"\n\n", b"\n ", b" \n", b"\t", b"\r", b"\v", b"\f", b"\0")
 
 
@@ -63,7 +65,7 @@ class ChunkEncoder:
         self.model = self.tokenizer.model
         self.keeps_space = keeps_space
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.chunks, self.pieces, self.parts = Memo(self._chunk, cached), Memo(self._piece, cached), Memo(self._part, cached)
+        self.chunks, self.pieces = Memo(self._chunk, cached), Memo(self._piece, cached)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -74,29 +76,37 @@ class ChunkEncoder:
             ids.byteswap()
         return ids.tobytes()
 
-    def _part(self, part: str) -> bytes:
-        """The ids of a piece that is not yet written in visible bytes."""
-        return self._piece(part.encode("utf-8").decode("latin-1").translate(_BYTE_LEVEL))
+    def _part(self, part: bytes) -> bytes:
+        """The ids of a piece that is not yet written in visible characters."""
+        return self._piece(charmap_decode(part, "strict", _BYTE_CHARACTERS)[0])
+
+    def _parts(self, chunk: bytes, parts: list[str]) -> bytes:
+        """The ids of a chunk that splits into ``parts``, each of which would also be a chunk by itself."""
+        if len(parts) == 1:
+            part = parts[0].encode("utf-8")
+            return self._part(part) if part == chunk else self.chunks[part]
+        return b"".join([self.chunks[part.encode("utf-8")] for part in parts])
 
     def _chunk(self, chunk: bytes) -> bytes:
-        if chunk.isalpha() or (self.keeps_space and chunk[:1] == b" " and chunk[1:].isalpha()):
-            # A plain word of ASCII letters, with the blank before it, is one piece.
-            return self.parts[(chunk if self.keeps_space else chunk.lower()).decode("ascii")]
+        if self.keeps_space:
+            if chunk.isalpha() or (chunk[:1] == b" " and chunk[1:].isalpha()):
+                return self._part(chunk)  # a plain word of ASCII letters, with the blank before it, is one piece
+        elif chunk.isalpha():
+            return self._part(chunk) if chunk.islower() else self.chunks[chunk.lower()]
         text, tokenizer = chunk.decode("utf-8"), self.tokenizer
         if "<" in text and any(s in text for s in self.special):
             return self._whole(text)
         if not self.keeps_space and text.isascii() and text.isprintable():
-            return b"".join(map(self.parts.__getitem__, _WORD_PARTS.findall(text.lower())))
+            return self._parts(chunk, _WORD_PARTS.findall(text.lower()))
         if _ONLY_LATIN.fullmatch(text) and "İ" not in text:  # its lower case is two characters
-            split = _BYTE_PARTS.findall(text) if self.keeps_space else _WORD_PARTS.findall(text.lower())
-            return b"".join(map(self.parts.__getitem__, split))
+            return self._parts(chunk, _BYTE_PARTS.findall(text) if self.keeps_space else _WORD_PARTS.findall(text.lower()))
         if tokenizer.normalizer is not None:
             text = tokenizer.normalizer.normalize_str(text)
         return b"".join([self.pieces[piece] for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)])
 
     def release(self) -> None:
         """Forgets all cached ids, so that a worker that is used again does not keep them."""
-        for memo in (self.chunks, self.pieces, self.parts):
+        for memo in (self.chunks, self.pieces):
             memo.clear()
             memo.older = {}
         give_back_memory()
@@ -117,7 +127,6 @@ class ChunkEncoder:
         ids = b"".join(map(self.chunks.__getitem__, parts))
         self.chunks.trim()
         self.pieces.trim()
-        self.parts.trim()
         return ids
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dwellstat.llm import language, packing, pieces, token_store
-from dwellstat.llm.tokenizing import ChunkEncoder
+from dwellstat.llm.tokenizing import ChunkEncoder, Memo
 from dwellstat.llm.wavelet import WaveletMatrix
 from odd_documents import documents, odd_texts
 
@@ -53,6 +53,13 @@ def test_chunked_encoding_equals_the_library(texts, path, keeps_space):
         assert np.frombuffer(encoder.encode(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids, repr(t[:80])
 
 
+def test_ids_of_a_word_are_kept_once():
+    encoder = ChunkEncoder(BYTES, True)
+    encoder.encode(" word word, word.")
+    held = [key for memo in vars(encoder).values() if isinstance(memo, Memo) for key in memo]
+    assert sorted(held) == [b"", b" word", b" word,", b" word.", b",", b"."]
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     symbols = np.random.default_rng(0).integers(0, 1000, 5003).astype(np.uint32)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(symbols, 10).to_bytes(), 10, len(symbols))
