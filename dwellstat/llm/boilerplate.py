@@ -1,13 +1,13 @@
 """Main text of web pages, told from boilerplate by what repeats across a host.
 
-Pages are split into text blocks.  Every run of a few words is counted over all pages of
-its host; words inside a run that another page also has are covered.  A block whose words
-are mostly covered is boilerplate.  Pages with equal texts count as one, so a re-posted
-article does not cover itself.
-
-The article element is exempt: a re-posted article repeats as a whole and is still an
-article.  Menus, headers, footers, sidebars, notices, adverts, forms and comments that
-the markup names are left out even on a host with a single page.
+Pages are split into text blocks.  A suffix array over the words of a host's pages shows which
+runs of a few words several pages have.  A block whose words are mostly covered by such runs is
+boilerplate.  Pages with equal texts count as one, so a re-posted article does not cover itself.
+
+Articles quote each other and are re-posted with changes, so inside an article element only runs
+that most texts of the host have are boilerplate, such as a notice under every article.  Menus,
+headers, footers, sidebars, notices, adverts, forms and comments that the markup names are left
+out even on a host with a single page.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellstat.llm.fm_index import sorted_suffixes
 from dwellstat.llm.host_trust import url_host
+from dwellstat.llm.memory import give_back_memory
 
 RUN_WORDS = 6
 RUNS_PER_BATCH = 50_000
 COVERED_SHARE = 0.5
 BROADCAST_RUNS = 1_000_000
+CHARACTERS_PER_INDEX = 4_000_000  # of HTML; larger hosts have several suffix arrays
+NOTICE_TEXTS = 10  # fewer texts do not show what every article of a host has
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|$)|<([/!?]?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|$)", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -110,8 +114,88 @@ def main_blocks(page: str | None) -> list[tuple[bool, str]]:
     return [(article, text) for aside, article, text in blocks if aside <= level]
 
 
+def judged_blocks(blocks: list[tuple[bool, str]]) -> tuple[list[str], list[str]]:
+    """The blocks that may be the main text, those in an article if there is one, and the others."""
+    inside, outside = ([text for article, text in blocks if article is kind] for kind in (True, False))
+    return (inside, outside) if inside else (outside, [])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Main and other words of each page, once per task, with a hash of its whole text."""
+    seen: set[int] = set()
+    for batch in batches:
+        rows = []
+        for host, shares, key, page in zip(*(batch[c].to_pylist() for c in ("host", "shares", "page")), batch["html"]):
+            if key in seen:
+                continue
+            seen.add(key)
+            blocks = main_blocks(page.as_py())
+            if blocks:
+                main, other = judged_blocks(blocks)
+                content = xxhash.xxh3_64_intdigest(" ".join(text for _, text in blocks)) >> 1
+                rows.append((host, content % shares, key, content, any(article for article, _ in blocks), " ".join(main), " ".join(other)))
+        columns = zip(*rows) if rows else [[]] * len(_TEXTS)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TEXTS.types)], schema=_TEXTS)
+
+
+_TEXTS = pa.schema([("host", pa.string()), ("share", pa.int64()), ("page", pa.int64()), ("content", pa.int64()), ("article", pa.bool_()),
+                    ("main", pa.string()), ("other", pa.string())])
+
+
+def shared_runs(symbols: np.ndarray, text: np.ndarray, article: np.ndarray, texts: int) -> np.ndarray:
+    """Places where runs begin that other texts also have.
+
+    ``symbols`` are word numbers, with 0 between texts; ``text`` and ``article`` tell each word's text and
+    whether it lies in an article.  A run there has to be in half of all texts, any other in two, articles left out.
+    """
+    order = sorted_suffixes(symbols, RUN_WORDS)
+    order = order[order <= len(symbols) - RUN_WORDS]
+    words = [symbols[order + i] for i in range(RUN_WORDS)]
+    whole = np.all(words, axis=0)
+    order, words = order[whole], [w[whole] for w in words]
+    if not len(order):
+        return order
+    run = np.cumsum(np.any([np.diff(w, prepend=-1) != 0 for w in words], axis=0)) - 1
+    inside = article[order]
+
+    def holders(chosen: np.ndarray) -> np.ndarray:
+        """Number of texts that have each run at a ``chosen`` place."""
+        return np.bincount(np.unique(run[chosen] * texts + text[order[chosen]]) // texts, minlength=run[-1] + 1)[run]
+
+    frequent = max(NOTICE_TEXTS, texts / 2)
+    common = np.bincount(run)[run] >= frequent  # most runs are too rare to count their texts
+    return order[(inside & common & (holders(common) >= frequent)) | (~inside & (holders(~inside) > 1))]
+
+
+def _indexed(pages: pa.Table) -> pa.Table:
+    """Where runs begin in the main words of each page that other texts of the group also have."""
+    contents, firsts, which = np.unique(pages["content"].to_numpy(), return_index=True, return_inverse=True)
+    numbers: dict[str, int] = {}
+    symbols, lengths = [], []
+    chosen = pages.take(pa.array(firsts))
+    for main, other in zip(chosen["main"], chosen["other"]):
+        for part in (main, other):
+            words = part.as_py().split()
+            symbols.append(np.array([*(numbers.setdefault(w, len(numbers) + 1) for w in words), 0], np.int64))
+            lengths.append(len(words) + 1)
+    lengths = np.array(lengths)
+    begins = np.cumsum(lengths) - lengths
+    part = np.repeat(np.arange(len(lengths)), lengths)
+    article = np.column_stack([chosen["article"].to_numpy(), np.zeros(len(contents), bool)]).ravel()
+    found = np.sort(shared_runs(np.concatenate(symbols), part // 2, article[part], len(contents)))
+    found = found[part[found] % 2 == 0]
+    edges = np.searchsorted(part[found], 2 * np.arange(len(contents) + 1))
+    starts = np.split((found - begins[part[found]]).astype(np.int32), edges[1:-1])
+    held = {page: starts[i] for page, i in zip(pages["page"].to_pylist(), which.tolist()) if len(starts[i])}
+    give_back_memory()
+    return pa.table({"page": pa.array(held.keys(), pa.int64()), "starts": pa.array(held.values(), pa.list_(pa.int32()))})
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of host and words of each run outside articles, its place, its page and a hash of the page's text."""
+    """Hash of host and words of each run outside articles, its place, its page and a hash of the page's text.
+
+    The place is -1 beside an article, where the run only counts for other pages.
+    """
     rows: list[tuple[np.ndarray, ...]] = []
     size = 0
 
@@ -128,7 +212,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seed = xxhash.xxh3_64_intdigest(host)
             runs = (xxhash.xxh3_64_intdigest(" ".join(words[i : i + RUN_WORDS]), seed) for i in range(n))
             content = np.array([xxhash.xxh3_64_intdigest(" ".join(text for _, text in blocks))], dtype=np.uint64).view(np.int64)
-            rows.append((np.fromiter(runs, np.uint64, n).view(np.int64), np.arange(n, dtype=np.int32), np.full(n, key), np.repeat(content, n)))
+            start = np.full(n, -1, np.int32) if any(article for article, _ in blocks) else np.arange(n, dtype=np.int32)
+            rows.append((np.fromiter(runs, np.uint64, n).view(np.int64), start, np.full(n, key), np.repeat(content, n)))
             size += n
             if size >= RUNS_PER_BATCH:
                 yield packed()
@@ -138,15 +223,31 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def repeated_runs(pages: DataFrame) -> DataFrame:
-    """``page`` and ``starts``: where runs begin that a page of the same host with another text also has.
-
-    ``pages`` has ``host``, ``html`` and ``page``, a number for each distinct pair of them.
-    """
+def _runs_across_indexes(pages: DataFrame) -> DataFrame:
+    """Repeated runs outside articles on hosts with several suffix arrays, where a run's copies may lie in two of them."""
     runs = pages.mapInArrow(_runs, "run bigint, start int, page bigint, content bigint")
     shared = runs.groupBy("run").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("run")
     shared = shared.checkpoint()  # a join with a stored table can split a frequent run over tasks
-    return runs.join(shared, "run").groupBy("page").agg(F.collect_set("start").alias("starts"))
+    return runs.where("start >= 0").join(shared, "run").groupBy("page").agg(F.collect_set("start").alias("starts"))
+
+
+def repeated_runs(pages: DataFrame) -> DataFrame:
+    """``page`` and ``starts``: where runs begin in the main words of a page that other texts of its host also have.
+
+    ``pages`` has ``host``, ``html`` and ``page``, a number for each distinct pair of them.  The texts of a
+    large host are dealt to several suffix arrays at random; each shows what most articles have.
+    """
+    size = F.ceil(F.sum(F.char_length("html")) / CHARACTERS_PER_INDEX).cast("int")
+    large = pages.groupBy("host").agg(size.alias("shares")).where("shares > 1").checkpoint()
+    dealt = pages.join(F.broadcast(large), "host", "left").withColumn("shares", F.coalesce("shares", F.lit(1)))
+    texts = dealt.select("host", "shares", "page", "html").mapInArrow(
+        _texts, "host string, share bigint, page bigint, content bigint, article boolean, main string, other string"
+    )
+    indexed = texts.groupBy("host", "share").applyInArrow(_indexed, "page bigint, starts array<int>")
+    if large.isEmpty():
+        return indexed
+    both = indexed.unionByName(_runs_across_indexes(pages.join(F.broadcast(large), "host").select("host", "html", "page")))
+    return both.groupBy("page").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
 
 
 def unique_blocks(texts: list[str], starts: list[int]) -> list[str]:
@@ -167,8 +268,8 @@ def unique_blocks(texts: list[str], starts: list[int]) -> list[str]:
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page; blocks are joined by an empty line.
 
-    If a page has an article or main element that is no aside itself, only its blocks count.  Otherwise every block
-    counts that neither the markup nor the host's repeated runs mark as boilerplate.  A NULL
+    If a page has an article or main element that is no aside itself, only its blocks count, otherwise all that the
+    markup does not name an aside.  Blocks that the host's repeated runs cover are left out.  A NULL
     or empty page has an empty text.
     """
     named = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).withColumn("page", F.xxhash64("host", "html"))
@@ -181,9 +282,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, starts in zip(batch["html"], batch["starts"].to_pylist()):
-                blocks = main_blocks(page.as_py())
-                found = [text for article, text in blocks if article] or [text for _, text in blocks]
-                if starts and not any(article for article, _ in blocks):
+                found, _ = judged_blocks(main_blocks(page.as_py()))
+                if starts:
                     found = unique_blocks(found, starts)
                 texts.append("\n\n".join(found))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])

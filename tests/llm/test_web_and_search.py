@@ -93,7 +93,17 @@ def test_blocks_are_judged_by_their_own_repeated_runs(spark):
     assert found[6] == f"all the news from our town and around it\n\n{text(0)}"
 
 
-def test_a_run_on_two_distant_pages_is_found(spark, monkeypatch):
+def test_notices_in_most_articles_of_a_host_go_and_quotes_stay(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    notice, quote = "<p>sign up for our letter and never miss a story", "<p>what the mayor said about the new bridge in town"
+    rows = [("http://a.org/", f"<article><p>{text(i)}{quote if i < 5 else ''}{notice}</article>") for i in range(20)]
+    found = {r.page_id: r.text for r in boilerplate.main_text(page_table(spark, rows)).collect()}
+    assert found == {i: text(i) + ("\n\n" + quote[3:] if i < 5 else "") for i in range(20)}
+
+
+@pytest.mark.parametrize("characters", [1_000, 4_000_000])
+def test_a_run_on_two_distant_pages_is_found(spark, monkeypatch, characters):
+    monkeypatch.setattr(boilerplate, "CHARACTERS_PER_INDEX", characters)
     monkeypatch.setattr(boilerplate, "RUNS_PER_BATCH", 50)
     text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
     notice = "<p>this page moves to another place next week"
